@@ -330,3 +330,79 @@ WHERE f.first_month > s.month - INTERVAL 12 MONTH
 MONTH_PARTITION_SIZES_SQL = _with(_CURRENT) + """
 SELECT month, count(*)::BIGINT AS n_rows, count(DISTINCT bu_id)::BIGINT AS n_businesses FROM ct GROUP BY month
 """
+
+
+def _merged_with(feed_filter: str) -> str:
+    """Merged transactions over the feed rows that pass ``feed_filter`` only."""
+    merged = _MERGED.replace("SELECT id, amt, t_date, bu_id, pi_id, tu, 1, 0, arrival FROM feed",
+                             f"SELECT id, amt, t_date, bu_id, pi_id, tu, 1, 0, arrival FROM feed WHERE {feed_filter}")
+    return _with(_CURRENT, _FEEDS, merged) + f" SELECT {_TX} FROM mt"
+
+
+FILE_UPSERTED_TRANSACTIONS_SQL = _merged_with("source = 'file'")
+MESSAGE_UPSERTED_TRANSACTIONS_SQL = _merged_with("source = 'message'")
+
+CUSTOMER_SETS_SQL = _with(_CURRENT) + """
+SELECT bu_id, list(pi_id ORDER BY pi_id) AS pi_ids
+FROM (SELECT DISTINCT bu_id, pi_id FROM ct WHERE month = DATE '2025-12-01') GROUP BY bu_id
+"""
+
+_BOOT = """
+seed AS (SELECT DISTINCT bu_id, pi_id FROM lookback_pairs WHERE bu_id IS NOT NULL AND pi_id IS NOT NULL),
+boot_active AS (SELECT DISTINCT bu_id, pi_id FROM ct WHERE month = DATE '2026-01-01'),
+boot_recurrent AS (SELECT * FROM boot_active WHERE (bu_id, pi_id) IN (SELECT (bu_id, pi_id) FROM seed))
+"""
+BOOTSTRAP_SETS_SQL = _with(_CURRENT, _BOOT) + """
+SELECT 'lookback' AS set_name, DATE '2026-01-01' AS month, bu_id, pi_id FROM seed
+UNION ALL SELECT 'active', DATE '2026-01-01', bu_id, pi_id FROM boot_active
+UNION ALL SELECT 'recurrent', DATE '2026-01-01', bu_id, pi_id FROM boot_recurrent
+"""
+DAILY_UPDATED_SETS_SQL = _mt_prefix() + "," + _BOOT + """
+, day_pairs AS (SELECT DISTINCT bu_id, pi_id FROM mt
+                WHERE tu >= TIMESTAMP '2026-01-16' AND tu < TIMESTAMP '2026-01-17')
+SELECT 'lookback' AS set_name, DATE '2026-01-01' AS month, bu_id, pi_id FROM seed
+UNION ALL SELECT DISTINCT 'active', DATE '2026-01-01', bu_id, pi_id FROM (
+    SELECT * FROM boot_active UNION ALL SELECT * FROM day_pairs)
+UNION ALL SELECT DISTINCT 'recurrent', DATE '2026-01-01', bu_id, pi_id FROM (
+    SELECT * FROM boot_recurrent UNION ALL
+    SELECT * FROM day_pairs WHERE (bu_id, pi_id) IN (SELECT (bu_id, pi_id) FROM seed))
+"""
+STREAMED_CUSTOMER_SETS_SQL = _mt_prefix() + "," + _BOOT + """
+, new_pairs AS (SELECT DISTINCT bu_id, pi_id FROM feed
+                WHERE tu >= TIMESTAMP '2026-01-01' AND tu < TIMESTAMP '2026-02-01')
+SELECT DISTINCT 'active' AS set_name, DATE '2026-01-01' AS month, bu_id, pi_id FROM (
+    SELECT * FROM boot_active UNION ALL SELECT * FROM new_pairs)
+UNION ALL SELECT DISTINCT 'recurrent', DATE '2026-01-01', bu_id, pi_id FROM (
+    SELECT * FROM boot_recurrent UNION ALL
+    SELECT * FROM new_pairs WHERE (bu_id, pi_id) IN (SELECT (bu_id, pi_id) FROM seed))
+"""
+STREAMED_LIVE_RATIO_SQL = "WITH sets AS (" + STREAMED_CUSTOMER_SETS_SQL + """)
+SELECT bu_id, count(*) FILTER (WHERE set_name = 'active')::BIGINT AS all_count,
+       count(*) FILTER (WHERE set_name = 'recurrent')::BIGINT AS recur_count,
+       (count(*) FILTER (WHERE set_name = 'recurrent'))::DOUBLE / count(*) FILTER (WHERE set_name = 'active') AS rcr
+FROM sets GROUP BY bu_id HAVING count(*) FILTER (WHERE set_name = 'active') > 0
+"""
+ROLLOVER_SETS_SQL = _mt_prefix() + """
+, lb AS (SELECT DISTINCT bu_id, pi_id FROM mt WHERE tu >= TIMESTAMP '2025-01-01' AND tu < TIMESTAMP '2026-01-01'),
+act AS (SELECT DISTINCT bu_id, pi_id FROM mt WHERE month = DATE '2026-01-01')
+SELECT 'lookback' AS set_name, DATE '2026-01-01' AS month, bu_id, pi_id FROM lb
+UNION ALL SELECT 'active', DATE '2026-01-01', bu_id, pi_id FROM act
+UNION ALL SELECT 'recurrent', DATE '2026-01-01', bu_id, pi_id FROM act
+WHERE (bu_id, pi_id) IN (SELECT (bu_id, pi_id) FROM lb)
+"""
+DAILY_REPLAY_SETS_SQL = _with(_CURRENT) + """
+, lb AS (SELECT DISTINCT bu_id, pi_id FROM ct WHERE tu >= TIMESTAMP '2024-12-01' AND tu < TIMESTAMP '2025-12-01'),
+act AS (SELECT DISTINCT bu_id, pi_id FROM ct WHERE month = DATE '2025-12-01')
+SELECT 'active' AS set_name, DATE '2025-12-01' AS month, bu_id, pi_id FROM act
+UNION ALL SELECT 'recurrent', DATE '2025-12-01', bu_id, pi_id FROM act
+WHERE (bu_id, pi_id) IN (SELECT (bu_id, pi_id) FROM lb)
+"""
+COMPACTED_MONTHS_SQL = _mt_prefix() + """
+, diff AS (
+    (SELECT id, amt, t_date, bu_id, pi_id, month FROM ct EXCEPT SELECT id, amt, t_date, bu_id, pi_id, month FROM mt)
+    UNION ALL
+    (SELECT id, amt, t_date, bu_id, pi_id, month FROM mt EXCEPT SELECT id, amt, t_date, bu_id, pi_id, month FROM ct)
+)
+SELECT m.month, (SELECT count(*) FROM mt WHERE mt.month = m.month)::BIGINT AS n_rows
+FROM (SELECT DISTINCT month FROM diff) m
+"""
