@@ -110,9 +110,11 @@ def monthly_rollover(spark: SparkSession, sets_root: str, history_root: str, tx:
     return sets.read_sets(spark, sets_root, m)
 
 
-def backfill(spark: SparkSession, history_root: str, tx: DataFrame, before: dt.date | str) -> DataFrame:
-    """Replace the history with the ratio of every business and month before ``before``."""
-    rows = ratios.ratio_series(tx).where(F.col("month") < F.lit(as_month(before)))
+def backfill(spark: SparkSession, history_root: str, tx: DataFrame, before: dt.date | str | None) -> DataFrame:
+    """Replace the history with the ratio of every business and month before ``before`` (all when None)."""
+    rows = ratios.ratio_series(tx)
+    if before is not None:
+        rows = rows.where(F.col("month") < F.lit(as_month(before)))
     history.replace_history(history_root, rows)
     return history.read_history(spark, history_root)
 

@@ -74,7 +74,8 @@ def log_path(path: str) -> str:
     return f"{path}/_log"
 
 
-def read_log(spark: SparkSession, path: str, pending_only: bool = True) -> DataFrame | None:
+def read_log(spark: SparkSession, path: str, pending_only: bool = True,
+             exclude: tuple[str, int] | None = None) -> DataFrame | None:
     """Versions appended by micro-batches and not yet compacted, or None when there are none.
 
     The log is partitioned by ``run`` (one per stream checkpoint) and
@@ -90,10 +91,13 @@ def read_log(spark: SparkSession, path: str, pending_only: bool = True) -> DataF
     done = f"{path}/_log_compacted"
     if pending_only and exists(spark, done):
         log = log.join(spark.read.parquet(done).select("run", "batch"), ["run", "batch"], "left_anti")
+    if exclude is not None:
+        log = log.where(~((F.col("run") == exclude[0]) & (F.col("batch") == exclude[1])))
     return log
 
 
-def read_current(spark: SparkSession, path: str, with_versions: bool = False) -> DataFrame:
+def read_current(spark: SparkSession, path: str, with_versions: bool = False,
+                 exclude: tuple[str, int] | None = None) -> DataFrame:
     """The table as readers see it: compacted months merged with the log.
 
     Only ids present in the log are re-resolved; other rows pass through with
@@ -101,7 +105,7 @@ def read_current(spark: SparkSession, path: str, with_versions: bool = False) ->
     when the log is small and shuffles otherwise.
     """
     base = read_stored(spark, path)
-    log = read_log(spark, path)
+    log = read_log(spark, path, exclude=exclude)
     if log is not None:
         ids = log.select("id").distinct()
         untouched = base.join(ids, "id", "left_anti")

@@ -23,29 +23,63 @@ REJECT_COLUMNS = [
 ]
 
 
+RECORD_COLUMNS = ["source", "file_name", "line_no", "topic", "kafka_partition", "kafka_offset", "arrival",
+                  "text", "problem", "raw"]
+
+
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per bus position; the record key is not used downstream."""
     return messages.select(*MESSAGE_KEY, "kafka_ts", "value").distinct()
 
 
-def decode_message_records(messages: DataFrame) -> DataFrame:
-    """Bus records with decoded fields, ``valid``, ``reason``, ``raw`` and arrival time.
+def file_records(files: DataFrame) -> DataFrame:
+    """Landed lines in the common feed-record shape."""
+    return files.select(
+        F.lit("file").alias("source"),
+        "file_name",
+        "line_no",
+        F.lit(None).cast("string").alias("topic"),
+        F.lit(None).cast("int").alias("kafka_partition"),
+        F.lit(None).cast("bigint").alias("kafka_offset"),
+        F.col("landed_at").alias("arrival"),
+        F.col("line").alias("text"),
+        F.lit(None).cast("string").alias("problem"),
+        F.col("line").alias("raw"),
+    )
+
 
-    Expects records already made distinct (or a stream micro-batch).
-    """
-    text = message_text(F.col("value"))
-    d = decode_line(text)
-    problem = message_problem(F.col("value"))
+def message_records(messages: DataFrame) -> DataFrame:
+    """Bus records in the common feed-record shape; the value is read as UTF-8 text."""
     return messages.select(
+        F.lit("message").alias("source"),
+        F.lit(None).cast("string").alias("file_name"),
+        F.lit(None).cast("int").alias("line_no"),
         *MESSAGE_KEY,
         F.col("kafka_ts").alias("arrival"),
-        *[F.when(problem.isNull(), d[f]).alias(f) for f in FIELDS],
-        (problem.isNull() & d["valid"]).alias("valid"),
-        F.coalesce(problem, d["reason"]).alias("reason"),
+        message_text(F.col("value")).alias("text"),
+        message_problem(F.col("value")).alias("problem"),
         F.col("value").cast("string").alias("raw"),
     )
 
 
+def decode_records(records: DataFrame) -> DataFrame:
+    """Feed records with the decoded fields, ``valid`` and ``reason``."""
+    d = decode_line(F.col("text"))
+    ok = F.col("problem").isNull()
+    return records.select(
+        "source", "file_name", "line_no", *MESSAGE_KEY, "arrival",
+        *[F.when(ok, d[f]).alias(f) for f in FIELDS],
+        (ok & d["valid"]).alias("valid"),
+        F.coalesce(F.col("problem"), d["reason"]).alias("reason"),
+        "raw",
+    )
+
+
+def decode_message_records(messages: DataFrame) -> DataFrame:
+    """Bus records (already distinct, or one micro-batch) decoded."""
+    return decode_records(message_records(messages))
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Typed fields and validity per distinct bus record."""
     dec = decode_message_records(distinct_messages(messages))
@@ -53,46 +87,27 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 
 def decode_file_lines(files: DataFrame) -> DataFrame:
-    """Landed lines with decoded fields, ``valid``, ``reason``, ``raw`` and arrival time."""
-    d = decode_line(F.col("line"))
-    return files.select(
-        *FILE_KEY,
-        F.col("landed_at").alias("arrival"),
-        *[d[f].alias(f) for f in FIELDS],
-        d["valid"].alias("valid"),
-        d["reason"].alias("reason"),
-        F.col("line").alias("raw"),
-    )
+    """Landed lines decoded."""
+    return decode_records(file_records(files))
+
+
+def rejects(decoded: DataFrame) -> DataFrame:
+    """Invalid decoded records with their locators, raw text and reason."""
+    return decoded.where(~F.col("valid")).select(*REJECT_COLUMNS)
 
 
 def file_rejects(decoded_files: DataFrame) -> DataFrame:
-    return decoded_files.where(~F.col("valid")).select(
-        F.lit("file").alias("source"),
-        "file_name",
-        "line_no",
-        F.lit(None).cast("string").alias("topic"),
-        F.lit(None).cast("int").alias("kafka_partition"),
-        F.lit(None).cast("bigint").alias("kafka_offset"),
-        "raw",
-        "reason",
-    )
+    return rejects(decoded_files)
 
 
 def message_rejects(decoded_messages: DataFrame) -> DataFrame:
-    return decoded_messages.where(~F.col("valid")).select(
-        F.lit("message").alias("source"),
-        F.lit(None).cast("string").alias("file_name"),
-        F.lit(None).cast("int").alias("line_no"),
-        *MESSAGE_KEY,
-        "raw",
-        "reason",
-    )
+    return rejects(decoded_messages)
 
 
 def reject_bad_lines(files: DataFrame, messages: DataFrame) -> DataFrame:
     """Every feed record that does not decode into a complete transaction."""
-    return file_rejects(decode_file_lines(files)).unionByName(
-        message_rejects(decode_message_records(distinct_messages(messages)))
+    return rejects(decode_file_lines(files)).unionByName(
+        rejects(decode_message_records(distinct_messages(messages)))
     )
 
 
