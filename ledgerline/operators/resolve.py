@@ -95,6 +95,7 @@ def merged_versions(payments: DataFrame, updates: DataFrame) -> DataFrame:
     return history_versions(payments).unionByName(feed_versions(updates))
 
 
+
 def merged_transactions(payments: DataFrame, updates: DataFrame) -> DataFrame:
     """History with both feeds applied, one row per id (MT)."""
     return resolve(merged_versions(payments, updates)).select(*TRANSACTION_COLUMNS)

@@ -48,16 +48,25 @@ def replace_members(spark: SparkSession, root: str, set_name: str, month: dt.dat
 
 
 def add_members(spark: SparkSession, root: str, set_name: str, month: dt.date | str,
-                incoming: DataFrame) -> DataFrame:
-    """Append the incoming pairs that are not members yet; returns what was appended."""
+                incoming: DataFrame, return_new: bool = False) -> DataFrame | None:
+    """Append the incoming pairs that are not members yet.
+
+    One job reads the stored members, anti-joins and appends: the files to
+    read are fixed when the job is planned, so its own output is not read
+    back.  A retried run finds the pairs appended before and adds nothing.
+    With ``return_new`` the appended members are first checkpointed and
+    returned.
+    """
     m = as_month(month)
-    shared_root(spark)
     stored = read_set(spark, root, set_name, m)
-    new = incoming.select("bu_id", "pi_id").distinct().join(stored.select("bu_id", "pi_id"), ["bu_id", "pi_id"],
-                                                           "left_anti")
-    new = new.checkpoint(eager=True)
+    new = incoming.select("bu_id", "pi_id").distinct().join(
+        stored.select("bu_id", "pi_id"), ["bu_id", "pi_id"], "left_anti"
+    )
+    if return_new:
+        shared_root(spark)
+        new = new.checkpoint(eager=True)
     new.write.mode("append").parquet(month_path(root, set_name, m))
-    return new.select(F.lit(m).alias("month"), "bu_id", "pi_id")
+    return new.select(F.lit(m).alias("month"), "bu_id", "pi_id") if return_new else None
 
 
 def read_sets(spark: SparkSession, root: str, month: dt.date | str, names: list[str] | None = None) -> DataFrame:

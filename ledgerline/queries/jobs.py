@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.calendar import add_months, in_range
 from ledgerline.operators import customers, ratios
-from ledgerline.operators.resolve import feed_versions, history_versions, incomplete
+from ledgerline.operators.resolve import feed_versions, history_versions, incomplete, merged_versions
 from ledgerline.plans import customer_sets as sets
 from ledgerline.plans import jobs
 from ledgerline.plans import ratio_history as history
@@ -37,9 +37,13 @@ def stored_history(spark: SparkSession, data_dir: str, root: str) -> str:
 
 
 def stored_merged(spark: SparkSession, data_dir: str, root: str) -> str:
-    """Transactions table of the history with both feeds folded in; returns its path."""
-    path = stored_history(spark, data_dir, root)
-    txn.fold(spark, path, feed_versions(updates(spark, data_dir)))
+    """Transactions table of the history with both feeds applied; returns its path.
+
+    History and feed versions are resolved together by one aggregation and
+    written once.
+    """
+    path = f"{root}/transactions"
+    txn.load(spark, merged_versions(tables.read_payments(spark, data_dir), updates(spark, data_dir)), path)
     return path
 
 
@@ -87,7 +91,7 @@ def add_members(spark: SparkSession, data_dir: str, month: dt.date = LIVE_MONTH)
     tx = txn.read_current(spark, path)
     sets.replace_members(spark, f"{root}/sets", "active", month, customers.active_customers(tx, month))
     u = updates(spark, data_dir).where(in_range("t_date", month, add_months(month, 1)))
-    return sets.add_members(spark, f"{root}/sets", "active", month, u)
+    return sets.add_members(spark, f"{root}/sets", "active", month, u, return_new=True)
 
 
 def replace_members(spark: SparkSession, data_dir: str, month: dt.date = REPORT_MONTH) -> DataFrame:

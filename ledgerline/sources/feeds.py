@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.lines import decode_line, message_problem, message_text
+from ledgerline.functions.lines import decode_text, message_problem, message_text
 
 MESSAGE_KEY = ["topic", "kafka_partition", "kafka_offset"]
 FILE_KEY = ["file_name", "line_no"]
@@ -64,15 +64,9 @@ def message_records(messages: DataFrame) -> DataFrame:
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Feed records with the decoded fields, ``valid`` and ``reason``."""
-    d = decode_line(F.col("text"))
-    ok = F.col("problem").isNull()
-    return records.select(
-        "source", "file_name", "line_no", *MESSAGE_KEY, "arrival",
-        *[F.when(ok, d[f]).alias(f) for f in FIELDS],
-        (ok & d["valid"]).alias("valid"),
-        F.coalesce(F.col("problem"), d["reason"]).alias("reason"),
-        "raw",
-    )
+    base = records.select("source", "file_name", "line_no", *MESSAGE_KEY, "arrival", "text", "problem", "raw")
+    out = decode_text(base, "text", "problem")
+    return out.select("source", "file_name", "line_no", *MESSAGE_KEY, "arrival", *FIELDS, "valid", "reason", "raw")
 
 
 def decode_message_records(messages: DataFrame) -> DataFrame:
