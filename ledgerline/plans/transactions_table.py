@@ -126,14 +126,20 @@ def _same_content(a: str, b: str):
     return cond
 
 
-def changes(current: DataFrame, incoming_versions: DataFrame) -> DataFrame:
-    """Ids whose winning content changes: (id, old_month, new row with versions).
+def changes(spark: SparkSession, path: str, incoming_versions: DataFrame) -> DataFrame:
+    """Ids whose winning content changes: new row with versions, plus ``old_month``.
 
     ``old_month`` is null for new ids.  Redeliveries and versions that lose to
-    the stored row produce no change.
+    the stored row produce no change.  The stored months of the incoming ids
+    are found from the ``id`` and ``month`` columns alone; full rows are then
+    read from those months only.
     """
     inc = resolve(incoming_versions).alias("n")
-    old = current.join(inc.select("id"), "id", "left_semi")
+    ids = inc.select("id")
+    stored = read_stored(spark, path)
+    located = stored.select("id", "month").join(ids, "id", "left_semi").select("month").distinct()
+    old_months = sorted(r["month"] for r in located.collect())
+    old = stored.where(F.col("month").isin(old_months)).join(ids, "id", "left_semi")
     winners = resolve(old.drop("month").unionByName(inc.drop("month"))).alias("w")
     joined = winners.join(old.alias("o"), F.col("w.id") == F.col("o.id"), "left")
     changed = joined.where(F.col("o.id").isNull() | ~_same_content("w", "o"))
@@ -146,23 +152,23 @@ def fold(spark: SparkSession, path: str, incoming_versions: DataFrame) -> DataFr
     Returns (month, n_rows) for every rewritten month.  The list of affected
     months is collected: it has at most one entry per calendar month.
     """
-    current = read_stored(spark, path)
-    changed = changes(current, incoming_versions)
     stage = new_workspace(spark, "fold")
-    changed.write.mode("overwrite").parquet(f"{stage}/changed")
+    changes(spark, path, incoming_versions).write.mode("overwrite").parquet(f"{stage}/changed")
     changed = spark.read.parquet(f"{stage}/changed")
     months = changed.select(F.col("month").alias("m")).unionByName(
         changed.where(F.col("old_month").isNotNull()).select(F.col("old_month").alias("m"))
     ).distinct()
     affected = sorted(r["m"] for r in months.collect())
     if not affected:
+        remove_own(spark, stage)
         return spark.createDataFrame([], "month date, n_rows bigint")
+    current = read_stored(spark, path)
     keep = current.where(F.col("month").isin(affected)).join(changed.select("id"), "id", "left_anti")
     content = keep.unionByName(changed.drop("old_month"))
     _stored(content).write.mode("overwrite").parquet(f"{stage}/content")
     staged = spark.read.schema(STORED_SCHEMA).parquet(f"{stage}/content")
     write_months(staged, path, mode="overwrite", dynamic=True)
-    sizes = {r["month"]: r["n_rows"] for r in staged.groupBy("month").count().withColumnRenamed("count", "n_rows").collect()}
+    sizes = {r["month"]: r["n_rows"] for r in staged.groupBy("month").agg(F.count(F.lit(1)).alias("n_rows")).collect()}
     for m in affected:
         if m not in sizes:
             empty_month(spark, path, m)
