@@ -29,6 +29,15 @@ HISTORY_SCHEMA = T.StructType(
 )
 
 
+def _by_month(rows: DataFrame) -> DataFrame:
+    """Cluster rows by month so each month partition is written by few tasks.
+
+    The history holds one row per business and month, so a month is small
+    enough for one task, and range partitioning keeps months whole and in order.
+    """
+    return rows.repartitionByRange("month", "bu_id").sortWithinPartitions("month", "bu_id")
+
+
 def read_history(spark: SparkSession, root: str) -> DataFrame:
     if not exists(spark, root):
         return spark.createDataFrame([], HISTORY_SCHEMA).select(*SERIES_COLUMNS)
@@ -53,7 +62,7 @@ def write_months(spark: SparkSession, root: str, months: list[dt.date], rows: Da
     """Replace several months at once; months without rows become empty."""
     wanted = [as_month(m) for m in months]
     out = rows.where(F.col("month").isin(wanted)).select("bu_id", "all_count", "recur_count", "rcr", "month")
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(root)
+    _by_month(out).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(root)
     present = {r["month"] for r in out.select("month").distinct().collect()}
     for m in wanted:
         if m not in present:
@@ -64,9 +73,8 @@ def write_months(spark: SparkSession, root: str, months: list[dt.date], rows: Da
 
 def replace_history(root: str, rows: DataFrame) -> None:
     """Replace the whole history (a backfill); a rerun gives the same table."""
-    rows.select("bu_id", "all_count", "recur_count", "rcr", "month").write.mode("overwrite").partitionBy(
-        "month"
-    ).parquet(root)
+    out = rows.select("bu_id", "all_count", "recur_count", "rcr", "month")
+    _by_month(out).write.mode("overwrite").partitionBy("month").parquet(root)
 
 
 def replace_keys(spark: SparkSession, root: str, keys: DataFrame, rows: DataFrame,
