@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.calendar import as_month
+from ledgerline.functions.calendar import add_months, as_month, utc_instant
 from ledgerline.operators import filters
 
 PAIR = ["bu_id", "pi_id"]
@@ -48,16 +48,26 @@ def recurrent_members(active: DataFrame, lookback: DataFrame) -> DataFrame:
     return active.join(lookback.select(*PAIR), PAIR, "left_semi").select(*active.columns)
 
 
+def month_flags(tx: DataFrame, month: dt.date | str, min_prior: int = 1, months: int = 12) -> DataFrame:
+    """Active pairs of ``month`` as (bu_id, pi_id, recurrent), from one scan.
+
+    Reads the thirteen months involved once, counts per (bu_id, pi_id) the
+    transactions in the month and in its lookback, and keeps pairs active in
+    the month.  Partial aggregation makes a hot pair one row per task.
+    """
+    m = as_month(month)
+    window = filters.in_range_months(tx, add_months(m, -months), add_months(m, 1))
+    in_m = F.col("t_date") >= F.lit(utc_instant(m))
+    per_pair = window.groupBy(*PAIR).agg(F.count_if(in_m).alias("n_now"), F.count_if(~in_m).alias("n_prior"))
+    return per_pair.where(F.col("n_now") > 0).select(*PAIR, (F.col("n_prior") >= min_prior).alias("recurrent"))
+
+
 def recurrent_customers(
     tx: DataFrame, month: dt.date | str, min_prior: int = 1, months: int = 12
 ) -> DataFrame:
     """Active customers of ``month`` with at least ``min_prior`` lookback transactions."""
-    active = active_customers(tx, month)
-    if min_prior <= 1:
-        prior = pairs(filters.in_lookback(tx, month, months))
-    else:
-        prior = lookback_counts(tx, month, months).where(F.col("n_prior") >= min_prior)
-    return recurrent_members(active, prior)
+    flags = month_flags(tx, month, min_prior, months)
+    return tag_month(flags.where(F.col("recurrent")), month)
 
 
 def customer_sets(members: DataFrame) -> DataFrame:
@@ -100,19 +110,22 @@ def active_count(tx: DataFrame, month: dt.date | str) -> DataFrame:
     return counts_for(all_businesses(tx), member_counts(active_customers(tx, month), "all_count"), "all_count")
 
 
+def flag_counts(flags: DataFrame) -> DataFrame:
+    """(bu_id, all_count, recur_count) from (bu_id, pi_id, recurrent) rows."""
+    return flags.groupBy("bu_id").agg(
+        F.count(F.lit(1)).alias("all_count"), F.count_if(F.col("recurrent")).alias("recur_count")
+    )
+
+
 def recurrent_count(tx: DataFrame, month: dt.date | str, min_prior: int = 1) -> DataFrame:
     """Recurrent customers in ``month`` for every known business, 0 when none."""
-    rec = member_counts(recurrent_customers(tx, month, min_prior), "recur_count")
-    return counts_for(all_businesses(tx), rec, "recur_count")
+    counts = flag_counts(month_flags(tx, month, min_prior)).select("bu_id", "recur_count")
+    return counts_for(all_businesses(tx), counts, "recur_count")
 
 
 def customer_counts(tx: DataFrame, month: dt.date | str, min_prior: int = 1) -> DataFrame:
     """Active and recurrent counts of each business active in ``month``."""
-    all_counts = member_counts(active_customers(tx, month), "all_count")
-    rec = member_counts(recurrent_customers(tx, month, min_prior), "recur_count")
-    return all_counts.join(rec, "bu_id", "left").select(
-        "bu_id", "all_count", F.coalesce("recur_count", F.lit(0).cast("bigint")).alias("recur_count")
-    )
+    return flag_counts(month_flags(tx, month, min_prior))
 
 
 def merge_members(stored: DataFrame, new_pairs: DataFrame, month: dt.date | str) -> DataFrame:

@@ -23,6 +23,11 @@ def _between(tx: DataFrame, start: dt.date, stop: dt.date) -> DataFrame:
     return tx.where(cond)
 
 
+def in_range_months(tx: DataFrame, start: dt.date, stop: dt.date) -> DataFrame:
+    """Transactions from the first instant of ``start`` to that of ``stop`` (excluded)."""
+    return _between(tx, as_month(start), as_month(stop))
+
+
 def in_month(tx: DataFrame, month: dt.date | str) -> DataFrame:
     """Transactions of one calendar month."""
     m = as_month(month)

@@ -22,8 +22,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.calendar import add_months, as_month, in_range, month_index
+from ledgerline.functions.calendar import as_month, month_index
 from ledgerline.functions.formats import display_ratio, month_label, stored_ratio
+from ledgerline.operators import customers
 
 SERIES_COLUMNS = ["bu_id", "month", "all_count", "recur_count", "rcr"]
 
@@ -63,17 +64,8 @@ def month_ratios(tx: DataFrame, month: dt.date | str, min_prior: int = 1, months
     (bu_id, pi_id) and one partially aggregated per business.
     """
     m = as_month(month)
-    window = tx.where(in_range("t_date", add_months(m, -months), add_months(m, 1)))
-    if "month" in tx.columns:
-        window = window.where((F.col("month") >= F.lit(add_months(m, -months))) & (F.col("month") <= F.lit(m)))
-    in_m = F.col("t_date") >= F.lit(dt.datetime(m.year, m.month, 1, tzinfo=dt.timezone.utc))
-    per_pair = window.groupBy("bu_id", "pi_id").agg(
-        F.count_if(in_m).alias("n_now"), F.count_if(~in_m).alias("n_prior")
-    )
-    flagged = per_pair.where(F.col("n_now") > 0).select(
-        "bu_id", F.lit(m).alias("month"), (F.col("n_prior") >= min_prior).alias("recurrent")
-    )
-    return series_from_flags(flagged)
+    flags = customers.month_flags(tx, m, min_prior, months)
+    return series_from_flags(flags.select("bu_id", F.lit(m).alias("month"), "recurrent"))
 
 
 def recurrent_ratio(tx: DataFrame, month: dt.date | str, min_prior: int = 1) -> DataFrame:
