@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.functions.calendar import utc_month
 from ledgerline.operators.resolve import (
     FIELDS,
     STORED_COLUMNS,
@@ -100,20 +101,43 @@ def read_current(spark: SparkSession, path: str, with_versions: bool = False,
                  exclude: tuple[str, int] | None = None) -> DataFrame:
     """The table as readers see it: compacted months merged with the log.
 
-    Only ids present in the log are re-resolved; other rows pass through with
-    an anti join against the log's ids, which the adaptive planner broadcasts
-    when the log is small and shuffles otherwise.
+    Only ids present in the log are re-resolved.  Other rows pass through an
+    anti join against the log's ids, which the adaptive planner broadcasts
+    when the log is small and shuffles otherwise; a caller's month filter
+    still prunes that scan.  The stored rows of logged ids are located from
+    the narrow (id, month) columns first (the months are collected: at most
+    one per calendar month), so only those months are read in full.
     """
     base = read_stored(spark, path)
     log = read_log(spark, path, exclude=exclude)
     if log is not None:
         ids = log.select("id").distinct()
+        located = base.select("id", "month").join(ids, "id", "left_semi").select("month").distinct()
+        months = [r["month"] for r in located.collect()]
         untouched = base.join(ids, "id", "left_anti")
-        touched = base.join(ids, "id", "left_semi").drop("month").unionByName(log.drop("run", "batch"))
+        old = base.where(F.col("month").isin(months)).join(ids, "id", "left_semi").drop("month")
+        touched = old.unionByName(log.drop("run", "batch"))
         base = untouched.unionByName(resolve(touched).select(*STORED_COLUMNS))
     return base if with_versions else base.select(*TRANSACTION_COLUMNS)
 
 
+def locations(spark: SparkSession, path: str, ids: DataFrame,
+              exclude: tuple[str, int] | None = None) -> DataFrame:
+    """(bu_id, month) of every stored or logged version of the given ids.
+
+    A superset of where the ids currently live, read from narrow columns
+    only; enough to know which business-months a change of these ids can
+    affect.
+    """
+    stored = read_stored(spark, path).select("id", "bu_id", "month").join(ids, "id", "left_semi")
+    out = stored.select("bu_id", "month")
+    log = read_log(spark, path, exclude=exclude)
+    if log is not None:
+        logged = log.select("id", "bu_id", "t_date").join(ids, "id", "left_semi")
+        out = out.unionByName(logged.select("bu_id", utc_month("t_date").alias("month")))
+    return out
+
+
 def load(spark: SparkSession, versions: DataFrame, path: str) -> None:
     """Replace the whole table with the resolved versions (a rerun replaces, never appends)."""
     write_months(resolve(versions), path, mode="overwrite")
