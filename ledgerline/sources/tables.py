@@ -46,3 +46,16 @@ def read_lookback_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_access_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pending interactive requests: 'lookup' (bu_id, pi_id) or 'series' (bu_id)."""
     return read_table(spark, data_dir, "access_requests").select(*REQUEST_COLUMNS)
+
+
+def read_seed_file(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
+    """A lookback seed delivered as headerless delimited text: ``bu_id<sep>pi_id`` per line."""
+    return (
+        spark.read.schema("bu_id string, pi_id string")
+        .option("sep", sep)
+        .option("header", False)
+        .option("quote", "\u0000")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )

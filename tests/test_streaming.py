@@ -119,3 +119,40 @@ def test_streamed_sets_and_series(spark, scratch):
     assert ratio["B1"] == (6, 3)
     series = rows(ratio_history.read_history(spark, hist))
     assert series == rows(ratios.ratio_series(txn.read_current(spark, table)))
+
+
+def test_text_landing_files_keep_line_numbers(spark, scratch):
+    from ledgerline.sources import feeds
+    from ledgerline.streaming.sources import text_landing_stream
+
+    folder = f"{scratch}/text_landing"
+    import os
+
+    os.makedirs(folder)
+    # Made-up landed files: a good line, a blank line, a bad amount, a padded id, no final newline.
+    with open(f"{folder}/a.txt", "w") as fh:
+        fh.write("t20|5|2021-09-03 10:00:00|B1|P1\n\nt21|x|2021-09-03|B1|P1\n")
+    with open(f"{folder}/b.txt", "w") as fh:
+        fh.write(" t22 |7|2021-09-04|B2|P2")
+    stream = ingest.feed_stream(text_landing_stream(spark, folder, files_per_trigger=1))
+    table = f"{scratch}/tx"
+    txn.load(spark, history_versions(history(spark)), table)
+    ingest.start_ingest(stream, table, f"{scratch}/rejects", f"{scratch}/cp").awaitTermination()
+    ids = {r["id"] for r in txn.read_current(spark, table).collect()}
+    assert {"t20", " t22 "} <= ids and "t21" not in ids
+    rej = sorted((r["file_name"].rsplit("/", 1)[-1], r["line_no"]) for r in
+                 ingest.read_rejects(spark, f"{scratch}/rejects").collect())
+    assert rej == [("a.txt", 2), ("a.txt", 3)]
+    assert feeds.REJECT_COLUMNS[0] == "source"
+
+
+def test_seed_file_with_chosen_delimiter(spark, scratch):
+    import os
+
+    from ledgerline.sources.tables import read_seed_file
+
+    os.makedirs(f"{scratch}/seed")
+    with open(f"{scratch}/seed/part.txt", "w") as fh:
+        fh.write("B1;P2\nB1;P2\nB3; P7\n")
+    rows = sorted(tuple(r) for r in read_seed_file(spark, f"{scratch}/seed", sep=";").distinct().collect())
+    assert rows == [("B1", "P2"), ("B3", " P7")]
