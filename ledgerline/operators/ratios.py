@@ -22,9 +22,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.calendar import as_month, month_index
+from ledgerline.functions.calendar import add_months, as_month, month_index, utc_date, utc_instant
 from ledgerline.functions.formats import display_ratio, month_label, stored_ratio
-from ledgerline.operators import customers
+from ledgerline.operators import customers, filters
 
 SERIES_COLUMNS = ["bu_id", "month", "all_count", "recur_count", "rcr"]
 
@@ -68,6 +68,42 @@ def month_ratios(tx: DataFrame, month: dt.date | str, min_prior: int = 1, months
     return series_from_flags(flags.select("bu_id", F.lit(m).alias("month"), "recurrent"))
 
 
+def daily_progress(tx: DataFrame, month: dt.date | str, min_prior: int = 1, months: int = 12) -> DataFrame:
+    """Ratio of ``month`` as it stood at the end of each of its days, for every business.
+
+    One pass: each (bu_id, pi_id) active in the month gets the UTC day of its
+    first transaction there and its recurrence flag (the lookback does not
+    change within the month).  Per (bu_id, day) the new active and recurrent
+    members are counted, and a running sum over the days of each business
+    gives the counts to date.  A business has a row for every day from its
+    first active day to the month's last day that has data at all, so the
+    window per business holds at most 31 rows.
+    """
+    m = as_month(month)
+    window = filters.in_range_months(tx, add_months(m, -months), add_months(m, 1))
+    in_m = F.col("t_date") >= F.lit(utc_instant(m))
+    per_pair = window.groupBy("bu_id", "pi_id").agg(
+        F.min(F.when(in_m, utc_date("t_date"))).alias("first_day"),
+        F.count_if(~in_m).alias("n_prior"),
+    ).where(F.col("first_day").isNotNull())
+    per_day = per_pair.groupBy("bu_id", "first_day").agg(
+        F.count(F.lit(1)).alias("new_all"), F.count_if(F.col("n_prior") >= min_prior).alias("new_recur")
+    )
+    last_day = add_months(m, 1) - dt.timedelta(days=1)
+    days = per_day.groupBy("bu_id").agg(F.min("first_day").alias("d0")).select(
+        "bu_id", F.explode(F.sequence(F.col("d0"), F.lit(last_day))).alias("day")
+    )
+    filled = days.join(per_day.withColumnRenamed("first_day", "day"), ["bu_id", "day"], "left")
+    running = Window.partitionBy("bu_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    out = filled.select(
+        "bu_id",
+        "day",
+        F.sum(F.coalesce("new_all", F.lit(0))).over(running).cast("bigint").alias("all_count"),
+        F.sum(F.coalesce("new_recur", F.lit(0))).over(running).cast("bigint").alias("recur_count"),
+    )
+    return out.select("bu_id", F.lit(m).alias("month"), "day", "all_count", "recur_count", rcr().alias("rcr"))
+
+
 def recurrent_ratio(tx: DataFrame, month: dt.date | str, min_prior: int = 1) -> DataFrame:
     """RCR of ``month`` for every business known to ``tx``; 0.0 without customers."""
     known = tx.select("bu_id").distinct()

@@ -236,6 +236,11 @@ def live_ratio(spark: SparkSession, data_dir: str, month: dt.date = LIVE_MONTH)
     return ratios.month_ratios(mt(spark, data_dir), month)
 
 
+def daily_ratio_progress(spark: SparkSession, data_dir: str, month: dt.date = LIVE_MONTH) -> DataFrame:
+    """The live month's ratio of every business at the end of each day so far, feeds included."""
+    return ratios.daily_progress(mt(spark, data_dir), month)
+
+
 def ratios_for_businesses(spark: SparkSession, data_dir: str, month: dt.date = LIVE_MONTH) -> DataFrame:
     """Live ratio of every business named by a series request; zeros when inactive."""
     req = requests.series_requests_of(tables.read_access_requests(spark, data_dir))
@@ -301,6 +306,13 @@ def consumed_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.consumed_offsets(tables.read_payment_messages(spark, data_dir))
 
 
+def rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected feed records per source, reason and arrival day."""
+    return feeds.rejects_by_reason(
+        tables.read_payment_files(spark, data_dir), tables.read_payment_messages(spark, data_dir)
+    )
+
+
 def feed_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted and rejected records per feed source."""
     return feeds.rejects_summary(

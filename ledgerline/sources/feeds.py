@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.calendar import utc_date
 from ledgerline.functions.lines import decode_text, message_problem, message_text
 
 MESSAGE_KEY = ["topic", "kafka_partition", "kafka_offset"]
@@ -146,3 +147,11 @@ def consumed_offsets(messages: DataFrame) -> DataFrame:
         F.max("kafka_offset").alias("max_offset"),
         (F.count(F.lit(1)) - F.count_distinct("kafka_offset")).alias("n_rereads"),
     )
+
+
+def rejects_by_reason(files: DataFrame, messages: DataFrame) -> DataFrame:
+    """Rejected records per source, reason and UTC day of arrival, for spotting feed regressions."""
+    decoded = decode_file_lines(files).unionByName(decode_message_records(distinct_messages(messages)))
+    bad = decoded.where(~F.col("valid"))
+    return bad.groupBy("source", F.regexp_replace("reason", "[0-9]+", "N").alias("reason"),
+                       utc_date("arrival").alias("day")).agg(F.count(F.lit(1)).alias("n_records"))

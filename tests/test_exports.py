@@ -83,3 +83,25 @@ def test_month_ratios_equal_series_rows(spark, sf_mid):
         b = sorted(map(tuple, ratios.ratio_series(tx).where(F.col("month") == F.lit(m)).collect()))
         assert a == b
     tx.unpersist()
+
+
+def test_daily_progress_matches_month_ratios_cut_at_each_day(spark, sf_mid):
+    import datetime as dt
+
+    from ledgerline.functions.calendar import ts_lit
+
+    tx = batch.mt(spark, sf_mid).cache()
+    month = dt.date(2026, 1, 1)
+    prog = {(r["bu_id"], r["day"]): (r["all_count"], r["recur_count"])
+            for r in ratios.daily_progress(tx, month).collect()}
+    for day in [dt.date(2026, 1, 1), dt.date(2026, 1, 10), dt.date(2026, 1, 16), dt.date(2026, 1, 31)]:
+        cut = tx.where(F.col("t_date") < ts_lit(day + dt.timedelta(days=1)))
+        want = {r["bu_id"]: (r["all_count"], r["recur_count"]) for r in ratios.month_ratios(cut, month).collect()}
+        got = {b: v for (b, d), v in prog.items() if d == day}
+        assert got == want, day
+    tx.unpersist()
+
+
+def test_rejects_by_reason_adds_up(spark, sf_mid):
+    total = batch.reject_bad_lines(spark, sf_mid).count()
+    assert batch.rejects_by_reason(spark, sf_mid).agg(F.sum("n_records")).first()[0] == total
