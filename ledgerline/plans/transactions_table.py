@@ -27,7 +27,6 @@ from ledgerline.operators.resolve import (
     FIELDS,
     STORED_COLUMNS,
     TRANSACTION_COLUMNS,
-    VERSION_COLUMNS,
     resolve,
 )
 from ledgerline.plans.files import exists, remove_own
