@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.calendar import add_months, as_day, as_month, month_of_instant
+from ledgerline.functions.calendar import add_months, as_day, as_month, month_of_instant, utc_instant
 from ledgerline.operators import customers, filters, ratios
 from ledgerline.plans import customer_sets as sets
 from ledgerline.plans import ratio_history as history
@@ -82,14 +82,24 @@ def close_month_from_sets(spark: SparkSession, history_root: str, sets_root: str
 
 
 def rebuild_sets(spark: SparkSession, sets_root: str, tx: DataFrame, month: dt.date) -> None:
-    """Replace the month's lookback, active and recurrent sets from ``tx``."""
-    lookback = customers.lookback_customers(tx, month)
-    active = customers.active_customers(tx, month)
-    sets.replace_members(spark, sets_root, "lookback", month, lookback)
-    sets.replace_members(spark, sets_root, "active", month, active)
-    stored_lb = sets.read_set(spark, sets_root, "lookback", month)
-    stored_active = sets.read_set(spark, sets_root, "active", month)
-    sets.replace_members(spark, sets_root, "recurrent", month, customers.recurrent_members(stored_active, stored_lb))
+    """Replace the month's lookback, active and recurrent sets from ``tx``.
+
+    One aggregation over the thirteen months involved counts each pair's
+    transactions in the month and before it; the three sets are cut from that
+    cached result, so the transactions are scanned once.
+    """
+    window = filters.in_range_months(tx, add_months(month, -12), add_months(month, 1))
+    in_m = F.col("t_date") >= F.lit(utc_instant(month))
+    flags = window.groupBy("bu_id", "pi_id").agg(
+        F.count_if(in_m).alias("n_now"), F.count_if(~in_m).alias("n_prior")
+    ).persist()
+    try:
+        sets.replace_members(spark, sets_root, "lookback", month, flags.where(F.col("n_prior") > 0))
+        sets.replace_members(spark, sets_root, "active", month, flags.where(F.col("n_now") > 0))
+        both = (F.col("n_now") > 0) & (F.col("n_prior") > 0)
+        sets.replace_members(spark, sets_root, "recurrent", month, flags.where(both))
+    finally:
+        flags.unpersist()
 
 
 def monthly_rollover(spark: SparkSession, sets_root: str, history_root: str, tx: DataFrame,
