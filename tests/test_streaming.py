@@ -156,3 +156,19 @@ def test_seed_file_with_chosen_delimiter(spark, scratch):
         fh.write("B1;P2\nB1;P2\nB3; P7\n")
     rows = sorted(tuple(r) for r in read_seed_file(spark, f"{scratch}/seed", sep=";").distinct().collect())
     assert rows == [("B1", "P2"), ("B3", " P7")]
+
+
+def test_kafka_records_map_to_bus_columns(spark):
+    from ledgerline.sources import feeds
+    from ledgerline.streaming.sources import MESSAGE_SCHEMA, kafka_records
+
+    # Rows shaped like the Kafka source's output; the values are made up for the test.
+    raw = spark.createDataFrame(
+        [(b"k", b"t30|5|2021-09-03|B1|P1", "payments", 2, 17, dt.datetime(2021, 10, 2, tzinfo=UTC), 0)],
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int",
+    )
+    out = kafka_records(raw)
+    assert out.schema == MESSAGE_SCHEMA
+    row = feeds.decode_messages(out).first()
+    assert (row["topic"], row["kafka_partition"], row["kafka_offset"], row["id"], row["valid"]) == (
+        "payments", 2, 17, "t30", True)
