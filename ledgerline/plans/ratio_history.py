@@ -30,12 +30,13 @@ HISTORY_SCHEMA = T.StructType(
 
 
 def _by_month(rows: DataFrame) -> DataFrame:
-    """Cluster rows by month so each month partition is written by few tasks.
+    """Cluster rows by month so each month partition is written by one task.
 
-    The history holds one row per business and month, so a month is small
-    enough for one task, and range partitioning keeps months whole and in order.
+    The history holds at most one row per business and month, so a month fits
+    one task; hashing on the month needs no sampling pass, unlike a range
+    partitioning.
     """
-    return rows.repartitionByRange("month", "bu_id").sortWithinPartitions("month", "bu_id")
+    return rows.repartition("month").sortWithinPartitions("month", "bu_id")
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:
