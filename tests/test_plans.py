@@ -31,3 +31,16 @@ def test_range_filters_pushed_and_months_pruned(spark, sf_small, scratch):
     assert df.count() == batch.in_month(spark, sf_small).count()
     scan = ratios.month_ratios(txn.read_stored(spark, path), dt.date(2025, 12, 1))
     assert "PartitionFilters" in plan(scan)
+
+
+def test_pair_lookup_pushes_equality_into_stored_scan(spark, sf_small, scratch):
+    from ledgerline.operators.resolve import history_versions
+    from ledgerline.sources import tables
+
+    path = f"{scratch}/tx"
+    txn.load(spark, history_versions(tables.read_payments(spark, sf_small)), path)
+    first = txn.read_current(spark, path).select("bu_id", "pi_id").first()
+    df = filters.lookup_transactions(txn.read_current(spark, path), first["bu_id"], first["pi_id"])
+    p = plan(df)
+    assert "EqualTo(bu_id," in p and "EqualTo(pi_id," in p
+    assert df.count() >= 1
