@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from ledgerline.functions.calendar import as_month
 from ledgerline.operators.ratios import SERIES_COLUMNS
-from ledgerline.plans.files import exists, remove_own
+from ledgerline.plans.files import exists, list_dirs, remove_own
 from ledgerline.plans.workspace import new_workspace
 
 HISTORY_SCHEMA = T.StructType(
@@ -60,13 +60,14 @@ def write_month(spark: SparkSession, root: str, month: dt.date | str, rows: Data
 
 
 def write_months(spark: SparkSession, root: str, months: list[dt.date], rows: DataFrame) -> None:
-    """Replace several months at once; months without rows become empty."""
+    """Replace several months at once; stored months without new rows become empty."""
     wanted = [as_month(m) for m in months]
     out = rows.where(F.col("month").isin(wanted)).select("bu_id", "all_count", "recur_count", "rcr", "month")
     _by_month(out).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(root)
     present = {r["month"] for r in out.select("month").distinct().collect()}
+    stored = set(list_dirs(spark, root))
     for m in wanted:
-        if m not in present:
+        if m not in present and f"month={m.isoformat()}" in stored:
             spark.createDataFrame([], HISTORY_SCHEMA).drop("month").write.mode("overwrite").parquet(
                 f"{root}/month={m.isoformat()}"
             )

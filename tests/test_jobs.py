@@ -153,3 +153,20 @@ def test_backfill_replaces_history(spark, scratch):
     out = jobs.backfill(spark, hist, tx, dt.date(2021, 9, 1))
     assert out.count() == 8
     assert out.where(F.col("month") >= F.lit(M)).count() == 0
+
+
+def test_history_write_months_empties_only_stored_months(spark, scratch):
+    import os
+
+    root = f"{scratch}/ratios"
+    a, b, c = dt.date(2021, 1, 1), dt.date(2021, 2, 1), dt.date(2021, 3, 1)
+    schema = "bu_id string, month date, all_count bigint, recur_count bigint, rcr double"
+    first = spark.createDataFrame([("B1", a, 2, 1, 0.5), ("B1", b, 1, 0, 0.0), ("B2", b, 1, 1, 1.0)], schema)
+    ratio_history.replace_history(root, first)
+    update = spark.createDataFrame([("B1", a, 3, 3, 1.0)], schema)
+    ratio_history.write_months(spark, root, [a, b, c], update)
+    assert rows(ratio_history.read_history(spark, root)) == [("B1", a, 3, 3, 1.0)]
+    assert not os.path.exists(f"{root}/month={c.isoformat()}")
+    keys = spark.createDataFrame([("B2", b)], "bu_id string, month date")
+    ratio_history.replace_keys(spark, root, keys, spark.createDataFrame([("B2", b, 4, 1, 0.25)], schema))
+    assert rows(ratio_history.read_history(spark, root)) == [("B1", a, 3, 3, 1.0), ("B2", b, 4, 1, 0.25)]
