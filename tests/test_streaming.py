@@ -81,6 +81,13 @@ def test_restart_from_checkpoint_loses_and_repeats_nothing(spark, scratch):
         raise AssertionError("the stream should have failed")
     except Exception as err:
         assert "simulated failure" in str(err)
+    run = ingest.run_name(cp)
+    rejects, versions = ingest.WriteRejects(f"{scratch}/rejects", run), ingest.WriteVersions(table, run)
+    try:
+        ingest.start(src, cp, [rejects, Crash(2), versions]).awaitTermination()
+        raise AssertionError("the stream should have failed half way through a batch")
+    except Exception as err:
+        assert "simulated failure" in str(err)
     ingest.start(src, cp, [step]).awaitTermination()
     assert rows(txn.read_current(spark, table)) == expected_after_files(spark, scratch)
     assert ingest.read_rejects(spark, f"{scratch}/rejects").count() == 2
