@@ -200,23 +200,27 @@ def customer_sketches(tx: DataFrame, lg_config_k: int = 14) -> DataFrame:
 
 
 def approx_ratio_series(tx: DataFrame, months: int = 12, lg_config_k: int = 14) -> DataFrame:
-    """Approximate RCR from per-month sketches by inclusion-exclusion.
+    """Approximate RCR of every (bu_id, month) from per-month HLL sketches of ``tx``."""
+    return approx_ratio_from_sketches(customer_sketches(tx, lg_config_k), months)
+
+
+def approx_ratio_from_sketches(sketches: DataFrame, months: int = 12) -> DataFrame:
+    """Approximate RCR from stored (bu_id, month, sketch) rows by inclusion-exclusion.
 
     |active and lookback| = |active| + |lookback| - |active or lookback|,
     where the lookback sketch is the union of the previous ``months`` monthly
-    sketches of the business.  Each (bu_id, month) sketch is sent to the
-    ``months`` following months, so the shuffle grows with the number of
-    business-months, not with transactions.
+    sketches of the business.  Each sketch is sent to the ``months`` following
+    months, so the shuffle grows with the number of business-months, not with
+    transactions, and a stored sketch table answers without the transactions.
     """
-    sk = customer_sketches(tx, lg_config_k)
-    shifted = sk.select(
+    shifted = sketches.select(
         "bu_id",
         F.explode(F.sequence(F.lit(1), F.lit(months))).alias("k"),
         "month",
         "sketch",
     ).select("bu_id", F.add_months("month", F.col("k")).alias("month"), "sketch")
     lookback = shifted.groupBy("bu_id", "month").agg(F.hll_union_agg("sketch", True).alias("prior"))
-    joined = sk.join(lookback, ["bu_id", "month"], "left")
+    joined = sketches.join(lookback, ["bu_id", "month"], "left")
     a = F.hll_sketch_estimate("sketch")
     union_est = F.hll_sketch_estimate(F.hll_union("sketch", "prior", True))
     inter = F.when(F.col("prior").isNull(), F.lit(0)).otherwise(

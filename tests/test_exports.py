@@ -105,3 +105,12 @@ def test_daily_progress_matches_month_ratios_cut_at_each_day(spark, sf_mid):
 def test_rejects_by_reason_adds_up(spark, sf_mid):
     total = batch.reject_bad_lines(spark, sf_mid).count()
     assert batch.rejects_by_reason(spark, sf_mid).agg(F.sum("n_records")).first()[0] == total
+
+
+def test_stored_sketches_answer_like_transactions(spark, sf_mid, scratch):
+    tx = batch.ct(spark, sf_mid)
+    ratios.customer_sketches(tx).write.parquet(f"{scratch}/sketches")
+    stored = spark.read.parquet(f"{scratch}/sketches")
+    a = sorted(map(tuple, ratios.approx_ratio_from_sketches(stored).collect()))
+    b = sorted(map(tuple, ratios.approx_ratio_series(tx).collect()))
+    assert a == b
