@@ -38,13 +38,17 @@ def read_set(spark: SparkSession, root: str, set_name: str, month: dt.date | str
 
 
 def replace_members(spark: SparkSession, root: str, set_name: str, month: dt.date | str,
-                    members: DataFrame) -> None:
+                    members: DataFrame, unique: bool = False) -> None:
     """Clear one month of a set and refill it; other months stay as they are.
 
     ``members`` must not be computed from the same month of the same set,
-    because the folder it reads is the one being replaced.
+    because the folder it reads is the one being replaced.  Pass ``unique``
+    when the rows are already one per pair, to skip the de-duplication.
     """
-    members.select("bu_id", "pi_id").distinct().write.mode("overwrite").parquet(month_path(root, set_name, month))
+    out = members.select("bu_id", "pi_id")
+    if not unique:
+        out = out.distinct()
+    out.write.mode("overwrite").parquet(month_path(root, set_name, month))
 
 
 def add_members(spark: SparkSession, root: str, set_name: str, month: dt.date | str,

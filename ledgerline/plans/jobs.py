@@ -94,10 +94,10 @@ def rebuild_sets(spark: SparkSession, sets_root: str, tx: DataFrame, month: dt.d
         F.count_if(in_m).alias("n_now"), F.count_if(~in_m).alias("n_prior")
     ).persist()
     try:
-        sets.replace_members(spark, sets_root, "lookback", month, flags.where(F.col("n_prior") > 0))
-        sets.replace_members(spark, sets_root, "active", month, flags.where(F.col("n_now") > 0))
+        sets.replace_members(spark, sets_root, "lookback", month, flags.where(F.col("n_prior") > 0), unique=True)
+        sets.replace_members(spark, sets_root, "active", month, flags.where(F.col("n_now") > 0), unique=True)
         both = (F.col("n_now") > 0) & (F.col("n_prior") > 0)
-        sets.replace_members(spark, sets_root, "recurrent", month, flags.where(both))
+        sets.replace_members(spark, sets_root, "recurrent", month, flags.where(both), unique=True)
     finally:
         flags.unpersist()
 
