@@ -16,8 +16,14 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; set one only for a local session without it."""
+    """The session's checkpoint folder; set one only for a local session without it.
+
+    The setting is also registered as the context's checkpoint directory when
+    it is not yet, so ``DataFrame.checkpoint`` writes to the same shared place.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if root and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if root:
