@@ -210,6 +210,22 @@ def append_log(batch_versions: DataFrame, path: str, run: str, batch_id: int) ->
     out.write.mode("overwrite").parquet(f"{log_path(path)}/run={run}/batch={batch_id}")
 
 
+def pending_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Per month: logged versions not yet compacted, their distinct ids and the oldest arrival.
+
+    Tells when compaction is due; a month appears once any pending version
+    is dated in it.
+    """
+    log = read_log(spark, path)
+    if log is None:
+        return spark.createDataFrame([], "month date, n_pending bigint, n_ids bigint, oldest_arrival timestamp")
+    return log.groupBy(utc_month("t_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_pending"),
+        F.count_distinct("id").alias("n_ids"),
+        F.min("arrival").alias("oldest_arrival"),
+    )
+
+
 def compact(spark: SparkSession, path: str) -> DataFrame:
     """Fold the pending log into the months it changes; returns (month, n_rows) of those months.
 

@@ -84,6 +84,17 @@ def compact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return txn.compact(spark, path)
 
 
+def compaction_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed rows waiting in the transactions log per month, to schedule compaction."""
+    root = new_workspace(spark, "compaction_status")
+    path = stored_history(spark, data_dir, root)
+    files = feeds.decode_file_lines(tables.read_payment_files(spark, data_dir))
+    msgs = feeds.decode_message_records(feeds.distinct_messages(tables.read_payment_messages(spark, data_dir)))
+    txn.append_log(feed_versions(feeds.valid_updates(files)), path, "files", 0)
+    txn.append_log(feed_versions(feeds.valid_updates(msgs)), path, "messages", 0)
+    return txn.pending_summary(spark, path)
+
+
 def add_members(spark: SparkSession, data_dir: str, month: dt.date = LIVE_MONTH) -> DataFrame:
     """Append the live month's new feed pairs to the stored active set; returns the appended members."""
     root = new_workspace(spark, "add_members")

@@ -170,3 +170,16 @@ def test_history_write_months_empties_only_stored_months(spark, scratch):
     keys = spark.createDataFrame([("B2", b)], "bu_id string, month date")
     ratio_history.replace_keys(spark, root, keys, spark.createDataFrame([("B2", b, 4, 1, 0.25)], schema))
     assert rows(ratio_history.read_history(spark, root)) == [("B1", a, 3, 3, 1.0), ("B2", b, 4, 1, 0.25)]
+
+
+def test_pending_summary_counts_log_until_compacted(spark, scratch):
+    path = stored(spark, scratch)
+    assert txn.pending_summary(spark, path).count() == 0
+    late = dt.datetime(2021, 10, 9, tzinfo=UTC)
+    txn.append_log(updates_of(spark, ["t17|15|2021-02-01 00:00:00|B1|P5", "t17|16|2021-02-01 00:00:00|B1|P5"],
+                              late), path, "r", 0)
+    txn.append_log(updates_of(spark, ["t09|21|2021-09-02 10:00:00|B1|P8"]), path, "r", 1)
+    got = {r["month"]: (r["n_pending"], r["n_ids"]) for r in txn.pending_summary(spark, path).collect()}
+    assert got == {dt.date(2021, 2, 1): (1, 1), dt.date(2021, 9, 1): (1, 1)}
+    txn.compact(spark, path)
+    assert txn.pending_summary(spark, path).count() == 0
