@@ -406,3 +406,28 @@ COMPACTED_MONTHS_SQL = _mt_prefix() + """
 SELECT m.month, (SELECT count(*) FROM mt WHERE mt.month = m.month)::BIGINT AS n_rows
 FROM (SELECT DISTINCT month FROM diff) m
 """
+
+DAILY_RATIO_PROGRESS_SQL = _mt_prefix() + """
+, pairs AS (
+    SELECT bu_id, pi_id, min(CAST(tu AS DATE)) AS first_day FROM mt
+    WHERE month = DATE '2026-01-01' GROUP BY bu_id, pi_id
+),
+flags AS (
+    SELECT p.*, EXISTS (
+        SELECT 1 FROM mt l WHERE l.bu_id = p.bu_id AND l.pi_id = p.pi_id
+          AND l.tu >= TIMESTAMP '2025-01-01' AND l.tu < TIMESTAMP '2026-01-01') AS rec
+    FROM pairs p
+),
+days AS (
+    SELECT bu_id, CAST(unnest(generate_series(CAST(min(first_day) AS TIMESTAMP), TIMESTAMP '2026-01-31',
+                                              INTERVAL 1 DAY)) AS DATE) AS day
+    FROM flags GROUP BY bu_id
+)
+SELECT d.bu_id, DATE '2026-01-01' AS month, d.day,
+       count(*) FILTER (WHERE f.first_day <= d.day)::BIGINT AS all_count,
+       count(*) FILTER (WHERE f.first_day <= d.day AND f.rec)::BIGINT AS recur_count,
+       (count(*) FILTER (WHERE f.first_day <= d.day AND f.rec))::DOUBLE
+           / count(*) FILTER (WHERE f.first_day <= d.day) AS rcr
+FROM days d JOIN flags f ON f.bu_id = d.bu_id
+GROUP BY d.bu_id, d.day
+"""

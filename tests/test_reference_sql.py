@@ -49,6 +49,7 @@ BATCH = {
     "feed_quality_summary": R.FEED_QUALITY_SUMMARY_SQL,
     "business_size_profile": R.BUSINESS_SIZE_PROFILE_SQL,
     "partial_lookback_months": R.PARTIAL_LOOKBACK_MONTHS_SQL,
+    "daily_ratio_progress": R.DAILY_RATIO_PROGRESS_SQL,
 }
 JOBS = {
     "load_history": R.CURRENT_TRANSACTIONS_SQL,
