@@ -431,3 +431,16 @@ SELECT d.bu_id, DATE '2026-01-01' AS month, d.day,
 FROM days d JOIN flags f ON f.bu_id = d.bu_id
 GROUP BY d.bu_id, d.day
 """
+
+PENDING_LOG_SQL = _with(_FEEDS) + """
+, per_run AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY source, id ORDER BY arrival DESC, t_date DESC, amt DESC, bu_id DESC, pi_id DESC) AS rn
+        FROM feed
+    ) WHERE rn = 1
+)
+SELECT CAST(date_trunc('month', tu) AS DATE) AS month, count(*)::BIGINT AS n_pending,
+       count(DISTINCT id)::BIGINT AS n_ids, min(arrival) AS oldest_arrival
+FROM per_run GROUP BY 1
+"""

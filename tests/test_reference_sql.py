@@ -56,6 +56,7 @@ JOBS = {
     "write_partitioned": R.MONTH_PARTITION_SIZES_SQL,
     "upsert_transactions": R.FILE_UPSERTED_TRANSACTIONS_SQL,
     "compact_transactions": R.COMPACTED_MONTHS_SQL,
+    "compaction_status": R.PENDING_LOG_SQL,
     "add_members": R.APPENDED_MEMBERS_SQL,
     "replace_members": R.REPLACED_ACTIVE_SET_SQL,
     "upsert_ratio_history": R.CLOSED_MONTH_RATIOS_SQL,
