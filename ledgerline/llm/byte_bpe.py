@@ -19,7 +19,9 @@ from __future__ import annotations
 
 import base64
 import re
+import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +29,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 import zstandard
+from pandas.util import hash_array
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,14 +42,13 @@ SPLIT_PATTERN = (
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 EDGE = re.compile(f"[{SPACE}]")
-BLOCK_CHARS = 6_000_000
+BLOCK_BYTES = 32_000_000
 BATCH_BYTES = 8_000_000
 
 BLOCK_SCHEMA = T.StructType([
     T.StructField("block", T.LongType()),
     T.StructField("part", T.IntegerType()),
-    T.StructField("words", T.BinaryType()),
-    T.StructField("ids", T.BinaryType()),
+    T.StructField("content", T.BinaryType()),
 ])
 
 
@@ -56,13 +58,8 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(i) for token, i in map(bytes.split, lines)}
 
 
-def _pack(values: list) -> bytes:
-    return zstandard.compress(pa.record_batch({"v": pa.array(values)}).serialize().to_pybytes(), 1)
-
-
-def _unpack(blob: bytes, kind: pa.DataType) -> pa.Array:
-    raw = zstandard.decompress(blob)
-    return pa.ipc.read_record_batch(pa.py_buffer(raw), pa.schema([("v", kind)])).column(0)
+def _pack(data: bytes) -> bytes:
+    return zstandard.compress(data, 3)
 
 
 def _plain(word: str) -> bool:
@@ -78,38 +75,58 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]
         at = 0
         while at < batch.num_rows:
             before = lengths[at - 1] if at else 0
-            end = max(at + 1, int(np.searchsorted(lengths, before + BLOCK_CHARS - size, "right")))
+            end = max(at + 1, int(np.searchsorted(lengths, before + BLOCK_BYTES - size, "right")))
             held.append(batch.slice(at, end - at))
             size += int(lengths[end - 1] - before)
             at = end
-            if size >= BLOCK_CHARS or at < batch.num_rows:
+            if size >= BLOCK_BYTES or at < batch.num_rows:
                 yield (task << 32) + n, pa.Table.from_batches(held)
                 n, held, size = n + 1, [], 0
     if held:
         yield (task << 32) + n, pa.Table.from_batches(held)
 
 
+def _word_lists(texts: list[str | None], n_parts: int) -> dict[int, bytes]:
+    """The distinct words of some texts, as one text for each part of the vocabulary.
+
+    Words after a space come first, then two spaces, then words that start a text.
+    """
+    spaced: set[str] = set()
+    first: set[str] = set()
+    for text in texts:
+        if text:
+            head, *rest = text.split(" ")
+            first.add(head)
+            spaced.update(rest)
+    lists: list[dict[int, list[str]]] = []
+    for found in (spaced, first):
+        words = sorted(filter(_plain, found))
+        parts = (hash_array(np.array(words, object), categorize=False) % n_parts).tolist() if words else []
+        lists.append({})
+        for word, part in zip(words, parts):
+            lists[-1].setdefault(part, []).append(word)
+    both = lists[0].keys() | lists[1].keys()
+    return {k: "  ".join(" ".join(x.get(k, ())) for x in lists).encode() for k in sorted(both)}
+
+
+def _words(content: bytes) -> list[str]:
+    """The words of one such list as the tokenizer gets them, with the space before them."""
+    spaced, first = content.decode().split("  ")
+    return [" " + w for w in spaced.split(" ") if w] + [w for w in first.split(" ") if w]
+
+
+def _rows(block: int, parts: list[int], contents: list[bytes]) -> pa.RecordBatch:
+    return pa.record_batch({"block": pa.array([block] * len(parts), pa.int64()), "part": pa.array(parts, pa.int32()),
+                            "content": pa.array(contents, pa.binary())})
+
+
 def _send_words(n_parts: int):
-    """Distinct words of each block, in one list for each part of the vocabulary."""
+    """Each block's distinct words, one row for each part of the vocabulary."""
 
     def run(batches):
         for block, docs in _blocks(batches):
-            seen: set[str] = set()
-            first: set[str] = set()
-            for text in docs.column("text").to_pylist():
-                if text:
-                    head, *rest = text.split(" ")
-                    first.add(head)
-                    seen.update(rest)
-            parts: dict[int, list[str]] = {}
-            for word in [*(" " + w for w in seen if _plain(w)), *(w for w in first if _plain(w))]:
-                parts.setdefault(zlib.crc32(word.encode()) % n_parts, []).append(word)
-            yield pa.record_batch({
-                "block": pa.array([block] * len(parts), pa.int64()),
-                "part": pa.array(list(parts), pa.int32()),
-                "words": pa.array([_pack(sorted(w)) for w in parts.values()], pa.binary()),
-                "ids": pa.array([None] * len(parts), pa.binary()),
-            })
+            lists = _word_lists(docs.column("text").to_pylist(), n_parts)
+            yield _rows(block, list(lists), [_pack(x) for x in lists.values()])
 
     return run
 
@@ -120,82 +137,87 @@ def _send_texts(batches):
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, docs.schema) as out:
             out.write_table(docs)
-        yield pa.record_batch({
-            "block": pa.array([block], pa.int64()),
-            "part": pa.array([-1], pa.int32()),
-            "words": pa.array([zstandard.compress(sink.getvalue().to_pybytes(), 1)], pa.binary()),
-            "ids": pa.array([None], pa.binary()),
-        })
+        yield _rows(block, [-1], [_pack(sink.getvalue())])
 
 
-def _encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+def _encoder(ranks: dict[bytes, int]):
+    """A function from a text to its ids as little-endian 32-bit numbers."""
+    encode = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return lambda text: array("I", encode(text)).tobytes()
 
 
 def _encode_words(ranks):
-    """Add the ids of each word; a word met before in this task isn't encoded again."""
+    """Replace each list of words by a checksum of it, the words' numbers of ids and the ids.
+
+    All copies of a word come to one task, which encodes it once.
+    """
 
     def run(batches):
-        encode, known = _encoding(ranks.value).encode_ordinary, {}
+        encode, known = _encoder(ranks.value), {}
         for batch in batches:
             out = []
-            for blob in batch.column("words").to_pylist():
-                ids = []
-                for word in _unpack(blob, pa.string()).to_pylist():
-                    if (x := known.get(word)) is None:
-                        x = known[word] = np.array(encode(word), "<u2" if len(ranks.value) <= 65536 else "<u4").tobytes()
-                    ids.append(x)
-                out.append(_pack(ids))
-            yield batch.set_column(3, "ids", pa.array(out, pa.binary()))
+            for packed in batch.column("content").to_pylist():
+                content = zstandard.decompress(packed)
+                words = _words(content)
+                known.update((w, encode(w)) for w in words if w not in known)
+                ids = [known[w] for w in words]
+                sizes = np.fromiter(map(len, ids), "<u4", len(ids)) // 4
+                low, high = np.frombuffer(b"".join(ids), "<u2").reshape(-1, 2).T
+                out.append(_pack(struct.pack("<II", zlib.crc32(content), len(ids)) + sizes.tobytes()
+                                 + low.tobytes() + high.tobytes()))
+            yield batch.set_column(2, "content", pa.array(out, pa.binary()))
 
     return run
 
 
-def _assemble(ranks):
+def _assemble(ranks, n_parts: int):
     """Replace the words of each block's texts by their ids, in order of position."""
 
-    def run(batches):
-        encode = None
-        width = "<u2" if len(ranks.value) <= 65536 else "<u4"
-        block, spaced, first = None, {}, {}
-
-        def slow(pieces) -> bytes:
-            nonlocal encode
-            encode = encode or _encoding(ranks.value).encode_ordinary
-            return b"".join(np.array(encode(p), width).tobytes() for p in pieces)
-
-        def ids_of(text: str) -> bytes:
-            head, *rest = text.split(" ")
-            try:
-                return first[head] + b"".join(map(spaced.__getitem__, rest))
-            except KeyError:  # white space other than single spaces, or a word not sent
-                return slow(PIECE.findall(text))
+    def dictionaries(lists: dict[int, bytes], answers: dict[int, bytes]) -> tuple[dict, dict]:
+        spaced, first = {}, {}
+        for part, content in lists.items():
+            answer = answers.get(part, b"")
+            checksum, n = struct.unpack("<II", answer[:8]) if answer else (None, 0)
+            if checksum != zlib.crc32(content):
+                continue  # the block was dealt anew with other rows; its words are encoded here
+            ends = np.concatenate([[0], np.cumsum(np.frombuffer(answer, "<u4", n, 8), dtype=np.int64)])
+            halves = np.frombuffer(answer, "<u2", offset=8 + 4 * n).reshape(2, -1)
+            raw, ends = np.ascontiguousarray(halves.T).tobytes(), (4 * ends).tolist()
+            for word, a, b in zip(_words(content), ends, ends[1:], strict=True):
+                if word[0] == " ":
+                    spaced[word[1:]] = raw[a:b]
+                else:
+                    first[word] = raw[a:b]
+        return spaced, first
 
+    def run(batches):
+        encode, block, answers = None, None, {}
         for batch in batches:
             for row in batch.to_pylist():
                 if row["block"] != block:
-                    block, spaced, first = row["block"], {}, {}
+                    block, answers = row["block"], {}
                 if row["part"] >= 0:
-                    both = zip(_unpack(row["words"], pa.string()).to_pylist(),
-                               _unpack(row["ids"], pa.binary()).to_pylist(), strict=True)
-                    for word, ids in both:
-                        if word[0] == " ":
-                            spaced[word[1:]] = ids
-                        else:
-                            first[word] = ids
+                    answers[row["part"]] = zstandard.decompress(row["content"])
                     continue
-                docs = pa.ipc.open_stream(zstandard.decompress(row["words"])).read_all()
-                keys, held, size, start = docs.column("doc_id"), [], 0, 0
-                texts = docs.column("text").to_pylist()
+                docs = pa.ipc.open_stream(zstandard.decompress(row["content"])).read_all()
+                keys, texts = docs.column("doc_id"), docs.column("text").to_pylist()
+                spaced, first = dictionaries(_word_lists(texts, n_parts), answers)
+                answers, held, size, start = {}, [], 0, 0
                 for i, text in enumerate(texts, 1):
-                    held.append(ids_of(text) if text else b"")
-                    size += len(held[-1])
+                    head, *rest = (text or "").split(" ")
+                    try:
+                        ids = first[head] + b"".join(map(spaced.__getitem__, rest)) if text else b""
+                    except KeyError:  # white space other than single spaces, or a word without an answer
+                        encode = encode or _encoder(ranks.value)
+                        ids = b"".join(map(encode, PIECE.findall(text)))
+                    held.append(ids)
+                    size += len(ids)
                     if size >= BATCH_BYTES or i == len(texts):
-                        ends = np.cumsum([0, *map(len, held)]) // np.dtype(width).itemsize
-                        values = np.frombuffer(b"".join(held), width).astype(np.int32)
+                        ends = np.cumsum([0, *map(len, held)]) // 4
                         yield pa.record_batch({
                             "doc_id": keys.slice(start, len(held)).combine_chunks(),
-                            "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values)),
+                            "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                                            pa.array(np.frombuffer(b"".join(held), "<i4"))),
                         })
                         held, size, start = [], 0, i
 
@@ -213,12 +235,12 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     table = spark.sparkContext.broadcast(ranks)  # one vocabulary, whatever the corpus
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    sent = docs.mapInArrow(_send_words(4 * tasks), BLOCK_SCHEMA)
+    sent = docs.mapInArrow(_send_words(tasks), BLOCK_SCHEMA)
     known = sent.repartition(tasks, "part").mapInArrow(_encode_words(table), BLOCK_SCHEMA)
     texts = docs.mapInArrow(_send_texts, BLOCK_SCHEMA)
     met = known.unionByName(texts).repartition(tasks, "block").sortWithinPartitions("block", F.desc("part"))
     out = T.StructType([docs.schema["doc_id"], T.StructField("ids", T.ArrayType(T.IntegerType()))])
-    return met.mapInArrow(_assemble(table), out)
+    return met.mapInArrow(_assemble(table, tasks), out)
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
