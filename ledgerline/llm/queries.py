@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import byte_bpe
+from ledgerline.llm import byte_bpe, token_files
+from ledgerline.plans.workspace import new_workspace
 from ledgerline.sources.tables import read_table
 
 
@@ -26,3 +27,18 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | No
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("bytes", 256).alias("decoded_sha256"),
     )
+
+
+def token_file_digests(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Write every document's token ids to byte-plane files and digest what they hold.
+
+    Returns where each document starts in the sequence of ids, how many ids it
+    has with its end mark, and their checksum.
+    """
+    with open(tokenizer_path or tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    docs, folder = read_table(spark, data_dir, "documents"), new_workspace(spark, "tokens")
+    token_files.write_tokens(docs, folder, definition, end_id=2)
+    return token_files.read_tokens(spark, folder, docs.schema["doc_id"].dataType).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
