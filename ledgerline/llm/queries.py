@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import byte_bpe, token_files
+from ledgerline.llm import byte_bpe, text_rules, token_files
 from ledgerline.plans.workspace import new_workspace
 from ledgerline.sources.tables import read_table
 
@@ -42,3 +42,8 @@ def token_file_digests(spark: SparkSession, data_dir: str, tokenizer_path: str |
     return token_files.read_tokens(spark, folder, docs.schema["doc_id"].dataType).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
+
+
+def text_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word statistics of every document, and whether it passes the text rules."""
+    return text_rules.judge_texts(read_table(spark, data_dir, "documents"))
