@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import byte_bpe, text_rules, token_files
+from ledgerline.llm import byte_bpe, passage_dedup, text_rules, token_files
 from ledgerline.plans.workspace import new_workspace
 from ledgerline.sources.tables import read_table
 
@@ -47,3 +47,9 @@ def token_file_digests(spark: SparkSession, data_dir: str, tokenizer_path: str |
 def text_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word statistics of every document, and whether it passes the text rules."""
     return text_rules.judge_texts(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that every document keeps once passages of earlier documents are cut, as a digest."""
+    cut = passage_dedup.cut_repeated_passages(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
