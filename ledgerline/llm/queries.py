@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import byte_bpe, passage_dedup, text_rules, token_files
+from ledgerline.llm import byte_bpe, near_duplicates, passage_dedup, text_rules, token_files
 from ledgerline.plans.workspace import new_workspace
 from ledgerline.sources.tables import read_table
 
@@ -53,3 +53,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that every document keeps once passages of earlier documents are cut, as a digest."""
     cut = passage_dedup.cut_repeated_passages(read_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of almost equal documents that each document belongs to, and whether it is kept."""
+    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
