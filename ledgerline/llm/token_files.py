@@ -25,6 +25,7 @@ import re
 import struct
 import unicodedata
 import uuid
+from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -40,7 +41,7 @@ from tokenizers import Tokenizer
 MAGIC = b"PLANES01"
 CHUNK_IDS = 1 << 18
 PLANES = 4
-#: A task forgets the words it has encoded beyond this many, to bound its memory.
+#: A worker forgets the words it has encoded beyond this many, to bound its memory.
 KNOWN_WORDS = 1_000_000
 #: ASCII marks that always form tokens apart from a letter or digit before them.
 MARKS = ".,;:!?*$%&#|\"()"
@@ -118,6 +119,12 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, x)) for x in split]
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> WordEncoder:
+    """One encoder for all tasks of a worker, so that words known from one serve the next."""
+    return WordEncoder(definition)
+
+
 def _stream(table: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
@@ -172,7 +179,7 @@ def write_tokens(docs: DataFrame, folder: str, definition: str, end_id: int | No
         batches = (b for b in batches if b.num_rows)
         if (first := next(batches, None)) is None:
             return
-        encoder = WordEncoder(definition.value)
+        encoder = _encoder(definition.value)
         fs, root = _open(folder)
         fs.create_dir(root, recursive=True)
         path = f"tokens-{uuid.uuid4().hex}.bin"
