@@ -31,5 +31,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     lineage ends there, and a lost executor costs only its own tasks.
     """
     path = new_workspace(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
