@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import byte_bpe, near_duplicates, passage_dedup, text_rules, token_files
+from ledgerline.llm import (
+    byte_bpe,
+    licenses,
+    line_dedup,
+    near_duplicates,
+    passage_dedup,
+    text_rules,
+    token_files,
+    url_rules,
+)
+from ledgerline.llm.known_licenses import KNOWN
 from ledgerline.plans.workspace import new_workspace
 from ledgerline.sources.tables import read_table
 
@@ -58,3 +68,35 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of almost equal documents that each document belongs to, and whether it is kept."""
     return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def cut_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the runs of lines that an earlier one has, and how many lines went."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.cut_repeated_lines(docs, count="n_cut_lines")
+
+
+def known_license_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known licences and licence notices that each document is or has."""
+    return licenses.find_licenses(read_table(spark, data_dir, "documents"), KNOWN)
+
+
+#: Sections of sites that are taken or left whatever their pages are like.
+URL_POLICY = [
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+]
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by the policy list or by rules mined from labelled pages.
+
+    A page is labelled through the document of the same number; low quality and
+    toxic ones count as bad.
+    """
+    bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
+    labels = read_table(spark, data_dir, "labels").select(F.col("doc_id").alias("page_id"), bad.alias("bad"))
+    return url_rules.judge_urls(read_table(spark, data_dir, "pages"), labels, URL_POLICY)
