@@ -13,6 +13,7 @@ from ledgerline.llm import (
     line_dedup,
     near_duplicates,
     passage_dedup,
+    quality_model,
     text_rules,
     token_files,
     url_rules,
@@ -100,3 +101,15 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
     labels = read_table(spark, data_dir, "labels").select(F.col("doc_id").alias("page_id"), bad.alias("bad"))
     return url_rules.judge_urls(read_table(spark, data_dir, "pages"), labels, URL_POLICY)
+
+
+def fault_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled documents, with a boolean for each fault."""
+    return read_table(spark, data_dir, "labels").select(
+        "doc_id", (F.col("quality") == 0).alias("low_quality"), (F.col("toxic") == 1).alias("toxic"))
+
+
+def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of low quality or toxic, and whether it is kept."""
+    judged = quality_model.judge(read_table(spark, data_dir, "documents"), fault_labels(spark, data_dir))
+    return judged.drop("text_hash")
