@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import (
     byte_bpe,
+    decontamination,
     licenses,
     line_dedup,
     near_duplicates,
@@ -113,3 +114,9 @@ def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is of low quality or toxic, and whether it is kept."""
     judged = quality_model.judge(read_table(spark, data_dir, "documents"), fault_labels(spark, data_dir))
     return judged.drop("text_hash")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with passages of the benchmark, exact or reworded, and which items they hold."""
+    leaks = decontamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return leaks.drop("text_hash")
