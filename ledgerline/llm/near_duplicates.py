@@ -97,7 +97,8 @@ def _sketch(batches):
         empty = np.array([not len(x) for x in sets])
         yield pa.record_batch([batch.column("doc_id"), pa.array([len(x) for x in sets], pa.int64()),
                                pa.array(one.view(np.int64), mask=empty), pa.array(two.view(np.int64), mask=empty),
-                               pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "one", "two", "bands"])
+                               pa.array(bands, pa.list_(pa.int64())), batch.column("text_hash")],
+                              ["doc_id", "n_shingles", "one", "two", "bands", "text_hash"])
 
 
 def _with_sets(batches):
@@ -235,7 +236,7 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``(doc_id, n_shingles, component_id, kept)``, one row for each input row.
+    """``(doc_id, n_shingles, component_id, kept, text_hash)``, one row for each input row.
 
     Words are runs of characters other than ASCII white space, with A-Z
     lower-cased; a text's set has its pairs of neighbouring words.  Texts are
@@ -246,11 +247,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     A row without a doc_id is kept only if no text like it has one.
     """
     id_field = docs.schema["doc_id"]
-    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    text = F.col("text").cast("string")
+    docs = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_hash"))
     long = T.LongType()
     sketches = stored(docs.mapInArrow(_sketch, T.StructType([
         id_field, T.StructField("n_shingles", long), T.StructField("one", long), T.StructField("two", long),
-        T.StructField("bands", T.ArrayType(long))])), "sketches")
+        T.StructField("bands", T.ArrayType(long)), T.StructField("text_hash", long)])), "sketches")
     equal = stored(sketches.where("n_shingles > 0").groupBy("one", "two").agg(F.min("doc_id").alias("first")), "classes")
     classes = sketches.join(equal.where("first is not null"), ["one", "two"]).where("doc_id = first")
     classes = classes.select("doc_id", "one", "two", "bands").dropDuplicates(["one", "two"])
@@ -260,4 +262,4 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     out = sketches.drop("bands").join(found, ["one", "two"], "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return out.select("doc_id", "n_shingles", component.alias("component_id"),
-                      F.col("doc_id").eqNullSafe(component).alias("kept"))
+                      F.col("doc_id").eqNullSafe(component).alias("kept"), "text_hash")

@@ -69,7 +69,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of almost equal documents that each document belongs to, and whether it is kept."""
-    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
+    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents")).drop("text_hash")
 
 
 def cut_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
