@@ -24,7 +24,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -192,7 +192,10 @@ def _links(docs: DataFrame, classes: DataFrame, id_type: T.DataType) -> DataFram
 
     # Open members ask, in chunks, all blocks of the members under their pivot.
     rows = groups.join(met, ["pivot", "member"]).join(alone, "pivot")
-    chunks = lambda n: F.ceil(F.col(n) / BLOCK).cast("int")
+
+    def chunks(n: str) -> Column:
+        return F.ceil(F.col(n) / BLOCK).cast("int")
+
     place = F.xxhash64("member")
     blocks = rows.select("pivot", "member", "signature", "shingles", "linked", F.lit(False).alias("asks"),
                          F.pmod(place, chunks("n_members")).cast("int").alias("block"),
@@ -207,6 +210,11 @@ def _links(docs: DataFrame, classes: DataFrame, id_type: T.DataType) -> DataFram
     return stored(first.unionByName(more).distinct(), "links")
 
 
+def _drawn(node: str, draw: int) -> Column:
+    """A node with its place in an order that each draw shuffles."""
+    return F.struct(F.xxhash64(F.lit(draw), F.col(node)).alias("place"), F.col(node).alias("to"))
+
+
 def components(links: DataFrame) -> DataFrame:
     """``(node, component)`` of every node of the links; a component is named by its least node.
 
@@ -217,9 +225,8 @@ def components(links: DataFrame) -> DataFrame:
     edges, names, n = links.where("a != b"), None, 0
     while not edges.isEmpty():
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        order = lambda c: F.struct(F.xxhash64(F.lit(n), F.col(c)).alias("o"), F.col(c).alias("to"))
-        to = both.groupBy("a").agg(F.min(order("b")).alias("x"))
-        to = stored(to.select(F.col("a").alias("node"), F.least("x", order("a"))["to"].alias("to")), "joined")
+        to = both.groupBy("a").agg(F.min(_drawn("b", n)).alias("x"))
+        to = stored(to.select(F.col("a").alias("node"), F.least("x", _drawn("a", n))["to"].alias("to")), "joined")
         if names is None:
             names = to.withColumnRenamed("to", "name")
         else:

@@ -59,7 +59,10 @@ def test_text_statistics(spark):
 
 def test_documents_of_shared_lines_alone_are_dropped(spark):
     draw = random.Random(6)
-    own = lambda: " ".join(f"w{draw.randint(0, 9999)}" for _ in range(30))
+
+    def own():
+        return " ".join(f"w{draw.randint(0, 9999)}" for _ in range(30))
+
     menu = "home news sport weather about us contact help and more of 2020"
     rows = [(i, f"{menu}\n{own()}" if i else menu.replace("2020", "2021"), "site") for i in range(60)]
     found = text_rules.judge_texts(spark.createDataFrame(rows, "doc_id long, text string, source string"))
@@ -102,9 +105,12 @@ def test_quality_model_without_labels_or_documents(judged):
 
 def test_leaks_are_found_exact_and_reworded(spark):
     draw = random.Random(7)
-    word = lambda: "".join(draw.choice("bcdfghklmnprst") + draw.choice("aeiou") for _ in range(draw.randint(1, 4)))
-    vocabulary = [word() for _ in range(3000)]
-    text = lambda n: [draw.choice(vocabulary) for _ in range(n)]
+    vocabulary = ["".join(draw.choice("bcdfghklmnprst") + draw.choice("aeiou") for _ in range(draw.randint(1, 4)))
+                  for _ in range(3000)]
+
+    def text(n):
+        return [draw.choice(vocabulary) for _ in range(n)]
+
     items = {i: text(draw.randint(15, 60)) for i in range(40)}
     rows = []
     for i, item in items.items():
