@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 FIELDS = ["id", "amt", "t_date", "bu_id", "pi_id"]
 
-AMOUNT_PATTERN = r"^[+-]?[0-9]+$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+AMOUNT_PATTERN = r"\A[+-]?[0-9]+\z"
+DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def parse_amount(text: Column) -> Column:

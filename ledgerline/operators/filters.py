@@ -51,15 +51,6 @@ def in_previous_month(tx: DataFrame, month: dt.date | str) -> DataFrame:
     return in_month(tx, add_months(as_month(month), -1))
 
 
-def for_business(df: DataFrame, bu_id: str) -> DataFrame:
-    """Rows of one business, compared byte for byte."""
-    return df.where(F.col("bu_id") == F.lit(bu_id))
-
-
 def lookup_transactions(tx: DataFrame, bu_id: str, pi_id: str) -> DataFrame:
     """All transactions of one business and payment instrument."""
     return tx.where((F.col("bu_id") == F.lit(bu_id)) & (F.col("pi_id") == F.lit(pi_id)))
-
-
-def select_business(df: DataFrame) -> DataFrame:
-    return df.select("bu_id")

@@ -48,6 +48,35 @@ def ratio_series(tx: DataFrame, min_prior: int = 1, months: int = 12) -> DataFra
     return series_from_flags(flagged)
 
 
+def recurrent_sales(tx: DataFrame, min_prior: int = 1, months: int = 12) -> DataFrame:
+    """Amount sold by every business in every month, and how much of it to recurrent customers.
+
+    Sales are summed per customer and month before anything is grouped by
+    business, so a very large business is no larger a task than others.
+    """
+    sums = tx.groupBy("bu_id", "pi_id", "month").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("amt").cast("bigint")).alias("amt")
+    ).withColumn("m_idx", month_index("month"))
+    frame = Window.partitionBy("bu_id", "pi_id").orderBy("m_idx").rangeBetween(-months, -1)
+    prior = F.coalesce(F.sum("n").over(frame), F.lit(0))
+    recurrent = F.when(prior >= min_prior, F.col("amt")).otherwise(F.lit(0))
+    flagged = sums.select("bu_id", "month", "amt", recurrent.alias("recur_amt"))
+    return flagged.groupBy("bu_id", "month").agg(F.sum("amt").alias("total_amt"), F.sum("recur_amt").alias("recur_amt"))
+
+
+def cohort_retention(tx: DataFrame) -> DataFrame:
+    """Of the customers who first bought from a business in a month, the share active in each later month.
+
+    The last window has at most one row for each month of a cohort.
+    """
+    first = Window.partitionBy("bu_id", "pi_id")
+    active = tx.select("bu_id", "pi_id", "month").distinct().withColumn("cohort", F.min("month").over(first))
+    counts = active.groupBy("bu_id", "cohort", "month").agg(F.count(F.lit(1)).alias("n_active"))
+    size = F.max(F.when(F.col("month") == F.col("cohort"), F.col("n_active"))).over(Window.partitionBy("bu_id", "cohort"))
+    return counts.withColumn("cohort_size", size).select(
+        "bu_id", "cohort", "month", "cohort_size", "n_active", (F.col("n_active") / F.col("cohort_size")).alias("retention"))
+
+
 def series_from_flags(flagged: DataFrame) -> DataFrame:
     """(bu_id, month, recurrent) member rows -> counts and ratio per (bu_id, month)."""
     out = flagged.groupBy("bu_id", "month").agg(
@@ -68,16 +97,18 @@ def month_ratios(tx: DataFrame, month: dt.date | str, min_prior: int = 1, months
     return series_from_flags(flags.select("bu_id", F.lit(m).alias("month"), "recurrent"))
 
 
-def daily_progress(tx: DataFrame, month: dt.date | str, min_prior: int = 1, months: int = 12) -> DataFrame:
-    """Ratio of ``month`` as it stood at the end of each of its days, for every business.
+def daily_progress(tx: DataFrame, month: dt.date | str, as_of: dt.date, min_prior: int = 1,
+                   months: int = 12) -> DataFrame:
+    """Ratio of ``month`` as it stood at the end of each of its days up to ``as_of``, for every business.
 
     One pass: each (bu_id, pi_id) active in the month gets the UTC day of its
     first transaction there and its recurrence flag (the lookback does not
     change within the month).  Per (bu_id, day) the new active and recurrent
     members are counted, and a running sum over the days of each business
     gives the counts to date.  A business has a row for every day from its
-    first active day to the month's last day that has data at all, so the
-    window per business holds at most 31 rows.
+    first active day to ``as_of`` or the month's end, whichever comes first, so
+    the window per business holds at most 31 rows.  Later transactions have no
+    effect.
     """
     m = as_month(month)
     window = filters.in_range_months(tx, add_months(m, -months), add_months(m, 1))
@@ -85,11 +116,11 @@ def daily_progress(tx: DataFrame, month: dt.date | str, min_prior: int = 1, mont
     per_pair = window.groupBy("bu_id", "pi_id").agg(
         F.min(F.when(in_m, utc_date("t_date"))).alias("first_day"),
         F.count_if(~in_m).alias("n_prior"),
-    ).where(F.col("first_day").isNotNull())
+    ).where(F.col("first_day") <= F.lit(as_of))
     per_day = per_pair.groupBy("bu_id", "first_day").agg(
         F.count(F.lit(1)).alias("new_all"), F.count_if(F.col("n_prior") >= min_prior).alias("new_recur")
     )
-    last_day = add_months(m, 1) - dt.timedelta(days=1)
+    last_day = min(add_months(m, 1) - dt.timedelta(days=1), as_of)
     days = per_day.groupBy("bu_id").agg(F.min("first_day").alias("d0")).select(
         "bu_id", F.explode(F.sequence(F.col("d0"), F.lit(last_day))).alias("day")
     )

@@ -85,6 +85,17 @@ def resolve(versions: DataFrame) -> DataFrame:
     )
 
 
+def versions_like(versions: DataFrame, some: DataFrame) -> DataFrame:
+    """Every version of the ids that have at least one among ``some``.
+
+    The current row of an id is one of its versions, so whatever selects ``some``
+    finds all current rows it fits here, and only these ids need resolving.
+    The condition must be applied again after resolving, as an id's older version
+    may fit where its current one doesn't.
+    """
+    return versions.join(some.select("id").distinct(), "id", "left_semi")
+
+
 def current_transactions(payments: DataFrame) -> DataFrame:
     """The history log resolved to one row per id (CT)."""
     return resolve(history_versions(payments)).select(*TRANSACTION_COLUMNS)
@@ -95,7 +106,6 @@ def merged_versions(payments: DataFrame, updates: DataFrame) -> DataFrame:
     return history_versions(payments).unionByName(feed_versions(updates))
 
 
-
 def merged_transactions(payments: DataFrame, updates: DataFrame) -> DataFrame:
     """History with both feeds applied, one row per id (MT)."""
     return resolve(merged_versions(payments, updates)).select(*TRANSACTION_COLUMNS)

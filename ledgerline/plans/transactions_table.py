@@ -8,8 +8,10 @@ reads few row groups, and the ``month`` partition prunes whole months.
 
 Upserts are copy-on-write per month: the months whose content changes are
 computed first (a bounded list, one entry per calendar month), the new
-content is staged, and only those month partitions are replaced.  Streaming
-ingest instead appends each micro-batch to a log under ``_log`` (ignored by
+content is staged and announced under ``_folds``, and only then are those month
+partitions replaced.  Until all of them are, readers take the staged content, and
+the next job that writes finishes the work first; a job stopped anywhere loses
+and doubles nothing.  Streaming ingest instead appends each micro-batch to a log under ``_log`` (ignored by
 partition discovery) and readers merge the log on read; compaction folds the
 log into the months it touches.
 """
@@ -23,10 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.calendar import utc_month
+from ledgerline.operators.filters import lookup_transactions
 from ledgerline.operators.resolve import (
+    FEED,
     FIELDS,
     STORED_COLUMNS,
     TRANSACTION_COLUMNS,
+    VERSION_COLUMNS,
     resolve,
 )
 from ledgerline.plans.files import exists, remove_own
@@ -46,6 +51,8 @@ STORED_SCHEMA = T.StructType(
     ]
 )
 LOG_SCHEMA = T.StructType([f for f in STORED_SCHEMA.fields if f.name != "month"])
+#: A replacement of months: its staging folder and the months it replaces.
+FOLD_SCHEMA = "stage string, months array<date>"
 SORT_KEY = ["month", "bu_id", "pi_id"]
 
 
@@ -65,9 +72,54 @@ def write_months(df: DataFrame, path: str, mode: str = "overwrite", dynamic: boo
     writer.parquet(path)
 
 
+def _unfinished(spark: SparkSession, path: str) -> tuple[str, list[dt.date]] | None:
+    """Staging folder and months of an announced replacement that was not completed."""
+    if not exists(spark, f"{path}/_folds"):
+        return None
+    folds = spark.read.schema(FOLD_SCHEMA).parquet(f"{path}/_folds")
+    if exists(spark, f"{path}/_folds_done"):
+        folds = folds.join(spark.read.schema(FOLD_SCHEMA).parquet(f"{path}/_folds_done").select("stage"), "stage", "left_anti")
+    row = folds.first()
+    return (row["stage"], row["months"]) if row else None
+
+
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """Stored rows with version columns (the compacted months only)."""
-    return spark.read.schema(STORED_SCHEMA).parquet(path)
+    stored = spark.read.schema(STORED_SCHEMA).parquet(path)
+    open_fold = _unfinished(spark, path)
+    if open_fold is None:
+        return stored
+    stage, months = open_fold
+    return stored.where(~F.col("month").isin(months)).unionByName(spark.read.schema(STORED_SCHEMA).parquet(f"{stage}/content"))
+
+
+def _replace_months(spark: SparkSession, path: str, stage: str, months: list[dt.date]) -> dict[dt.date, int]:
+    """Put the staged content in place of the given months; returns each month's rows.
+
+    Running it again gives the same months, so an interrupted replacement is
+    simply repeated.
+    """
+    staged = spark.read.schema(STORED_SCHEMA).parquet(f"{stage}/content")
+    sizes = {r["month"]: r["n"] for r in staged.groupBy("month").agg(F.count(F.lit(1)).alias("n")).collect()}
+    write_months(staged, path, mode="overwrite", dynamic=True)
+    for m in months:
+        if m not in sizes:
+            empty_month(spark, path, m)
+    done = spark.createDataFrame([(stage, months)], FOLD_SCHEMA)
+    done.coalesce(1).write.mode("append").parquet(f"{path}/_folds_done")
+    return {m: sizes.get(m, 0) for m in months}
+
+
+def _announce(spark: SparkSession, path: str, stage: str, months: list[dt.date]) -> dict[dt.date, int]:
+    """Record a complete staged replacement, then carry it out."""
+    spark.createDataFrame([(stage, months)], FOLD_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/_folds")
+    return _replace_months(spark, path, stage, months)
+
+
+def recover(spark: SparkSession, path: str) -> None:
+    """Complete a replacement of months that an earlier job announced but did not finish."""
+    if open_fold := _unfinished(spark, path):
+        _replace_months(spark, path, *open_fold)
 
 
 def log_path(path: str) -> str:
@@ -120,6 +172,14 @@ def read_current(spark: SparkSession, path: str, with_versions: bool = False,
     return base if with_versions else base.select(*TRANSACTION_COLUMNS)
 
 
+def lookup(spark: SparkSession, path: str, bu_id: str | None, pi_id: str | None) -> DataFrame:
+    """All transactions of one business and instrument, compared byte for byte; none for null.
+
+    The filter reaches the months' files, which are sorted by these columns.
+    """
+    return lookup_transactions(read_current(spark, path), bu_id, pi_id)
+
+
 def locations(spark: SparkSession, path: str, ids: DataFrame,
               exclude: tuple[str, int] | None = None) -> DataFrame:
     """(bu_id, month) of every stored or logged version of the given ids.
@@ -138,65 +198,77 @@ def locations(spark: SparkSession, path: str, ids: DataFrame,
 
 
 def load(spark: SparkSession, versions: DataFrame, path: str) -> None:
-    """Replace the whole table with the resolved versions (a rerun replaces, never appends)."""
-    write_months(resolve(versions), path, mode="overwrite")
-
+    """Replace the stored history by the resolved versions (a rerun replaces, never appends).
 
-def _same_content(a: str, b: str):
-    cond = F.lit(True)
-    for f in FIELDS[1:]:
-        cond = cond & F.col(f"{a}.{f}").eqNullSafe(F.col(f"{b}.{f}"))
-    return cond
+    Rows that came from the feeds stay: those in the log, which is left as it
+    is, and those already folded into the months.
+    """
+    if not exists(spark, path):
+        write_months(resolve(versions), path, mode="overwrite")
+        return
+    recover(spark, path)
+    stored = read_stored(spark, path)
+    stage = new_workspace(spark, "load")
+    fed = stored.where(F.col("src") == FEED).drop("month")
+    _stored(resolve(versions.unionByName(fed))).write.parquet(f"{stage}/content")
+    staged = spark.read.schema(STORED_SCHEMA).parquet(f"{stage}/content")
+    months = stored.select("month").unionByName(staged.select("month")).distinct().collect()
+    _announce(spark, path, stage, sorted(r["month"] for r in months))
+    remove_own(spark, stage)
 
 
 def changes(spark: SparkSession, path: str, incoming_versions: DataFrame) -> DataFrame:
-    """Ids whose winning content changes: new row with versions, plus ``old_month``.
+    """Ids for which an incoming version wins: the new row, ``old_months`` and ``same``.
 
-    ``old_month`` is null for new ids.  Redeliveries and versions that lose to
-    the stored row produce no change.  The stored months of the incoming ids
-    are found from the ``id`` and ``month`` columns alone; full rows are then
-    read from those months only.
+    ``old_months`` holds the months where the id is stored and is null for new
+    ids.  ``same`` marks winners that differ from the stored row only in when
+    they arrived.  Versions that lose to the stored row give no row.  The stored
+    months of the incoming ids are found from the ``id`` and ``month`` columns
+    alone; full rows are then read from those months only.
     """
-    inc = resolve(incoming_versions).alias("n")
+    inc = resolve(incoming_versions)
     ids = inc.select("id")
     stored = read_stored(spark, path)
     located = stored.select("id", "month").join(ids, "id", "left_semi").select("month").distinct()
-    old_months = sorted(r["month"] for r in located.collect())
-    old = stored.where(F.col("month").isin(old_months)).join(ids, "id", "left_semi")
-    winners = resolve(old.drop("month").unionByName(inc.drop("month"))).alias("w")
-    joined = winners.join(old.alias("o"), F.col("w.id") == F.col("o.id"), "left")
-    changed = joined.where(F.col("o.id").isNull() | ~_same_content("w", "o"))
-    return changed.select(*[F.col(f"w.{c}").alias(c) for c in STORED_COLUMNS], F.col("o.month").alias("old_month"))
+    months = sorted(r["month"] for r in located.collect())
+    old = stored.where(F.col("month").isin(months)).join(ids, "id", "left_semi")
+    content, version = F.struct(*FIELDS[1:]), F.struct(*VERSION_COLUMNS)
+    before = old.groupBy("id").agg(F.collect_set("month").alias("old_months"), F.collect_set(content).alias("contents"),
+                                   F.max(version).alias("version"))
+    winners = resolve(old.drop("month").unionByName(inc.drop("month"))).join(before, "id", "left")
+    same = F.coalesce(F.col("contents") == F.array(content), F.lit(False))
+    return winners.where(~same | (version > F.col("version"))).select(*STORED_COLUMNS, "old_months", same.alias("same"))
 
 
 def fold(spark: SparkSession, path: str, incoming_versions: DataFrame) -> DataFrame:
     """Apply versions to the stored months, rewriting only months whose content changes.
 
     Returns (month, n_rows) for every rewritten month.  The list of affected
-    months is collected: it has at most one entry per calendar month.
+    months is collected: it has at most one entry per calendar month.  A winner
+    that only arrived later than an equal stored row changes no month; it goes to
+    the log instead, so that it still beats older arrivals that come after it.
     """
+    recover(spark, path)
     stage = new_workspace(spark, "fold")
     changes(spark, path, incoming_versions).write.mode("overwrite").parquet(f"{stage}/changed")
-    changed = spark.read.parquet(f"{stage}/changed")
+    winners = spark.read.parquet(f"{stage}/changed")
+    changed = winners.where(~F.col("same"))
     months = changed.select(F.col("month").alias("m")).unionByName(
-        changed.where(F.col("old_month").isNotNull()).select(F.col("old_month").alias("m"))
-    ).distinct()
+        changed.select(F.explode("old_months").alias("m"))).distinct()
     affected = sorted(r["m"] for r in months.collect())
+    later = winners.where(F.col("same") & ~F.col("month").isin(affected))
+    if not later.isEmpty():
+        append_log(later.select(*STORED_COLUMNS).drop("month"), path, f"arrivals-{stage.rsplit('-', 1)[-1]}", 0)
     if not affected:
         remove_own(spark, stage)
         return spark.createDataFrame([], "month date, n_rows bigint")
-    current = read_stored(spark, path)
-    keep = current.where(F.col("month").isin(affected)).join(changed.select("id"), "id", "left_anti")
-    content = keep.unionByName(changed.drop("old_month"))
+    rewritten = winners.where(F.col("month").isin(affected) | ~F.col("same"))
+    keep = read_stored(spark, path).where(F.col("month").isin(affected)).join(rewritten.select("id"), "id", "left_anti")
+    content = keep.unionByName(rewritten.select(*STORED_COLUMNS))
     _stored(content).write.mode("overwrite").parquet(f"{stage}/content")
-    staged = spark.read.schema(STORED_SCHEMA).parquet(f"{stage}/content")
-    write_months(staged, path, mode="overwrite", dynamic=True)
-    sizes = {r["month"]: r["n_rows"] for r in staged.groupBy("month").agg(F.count(F.lit(1)).alias("n_rows")).collect()}
-    for m in affected:
-        if m not in sizes:
-            empty_month(spark, path, m)
+    sizes = _announce(spark, path, stage, affected)
     remove_own(spark, stage)
-    return spark.createDataFrame([(m, sizes.get(m, 0)) for m in affected], "month date, n_rows bigint")
+    return spark.createDataFrame([(m, sizes[m]) for m in affected], "month date, n_rows bigint")
 
 
 def empty_month(spark: SparkSession, path: str, month: dt.date) -> None:
@@ -229,13 +301,16 @@ def pending_summary(spark: SparkSession, path: str) -> DataFrame:
 def compact(spark: SparkSession, path: str) -> DataFrame:
     """Fold the pending log into the months it changes; returns (month, n_rows) of those months.
 
-    The folded (run, batch) pairs are recorded after the months are rewritten,
-    so a compaction interrupted half way is simply run again: folding the same
-    versions twice gives the same months.
+    The (run, batch) pairs to fold are listed first and recorded once the months
+    are rewritten.  A compaction interrupted half way is run again: folding the
+    same versions twice gives the same months.
     """
     log = read_log(spark, path)
     if log is None:
         return spark.createDataFrame([], "month date, n_rows bigint")
+    batches = [tuple(r) for r in log.select("run", "batch").distinct().collect()]
     result = fold(spark, path, log.drop("run", "batch"))
-    log.select("run", "batch").distinct().write.mode("append").parquet(f"{path}/_log_compacted")
+    if batches:
+        done = spark.createDataFrame(batches, "run string, batch bigint")
+        done.write.mode("append").parquet(f"{path}/_log_compacted")
     return result

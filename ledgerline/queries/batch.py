@@ -18,13 +18,22 @@ Every function takes them as keyword arguments, never from the clock.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.calendar import add_months, in_range
 from ledgerline.operators import audit, customers, filters, ratios, requests
-from ledgerline.operators.resolve import TRANSACTION_COLUMNS, current_transactions, merged_transactions
+from ledgerline.operators.resolve import (
+    TRANSACTION_COLUMNS,
+    current_transactions,
+    history_versions,
+    merged_transactions,
+    merged_versions,
+    resolve,
+    versions_like,
+)
 from ledgerline.sources import feeds, tables
 
 REPORT_MONTH = dt.date(2025, 12, 1)
@@ -55,6 +64,18 @@ def mt(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged_transactions(tables.read_payments(spark, data_dir), updates(spark, data_dir))
 
 
+def ct_where(spark: SparkSession, data_dir: str, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The current transactions that ``select`` keeps, resolving only ids with a version that it keeps."""
+    versions = history_versions(tables.read_payments(spark, data_dir))
+    return select(resolve(versions_like(versions, select(versions))).select(*TRANSACTION_COLUMNS))
+
+
+def mt_where(spark: SparkSession, data_dir: str, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The merged transactions that ``select`` keeps, found in the same way."""
+    versions = merged_versions(tables.read_payments(spark, data_dir), updates(spark, data_dir))
+    return select(resolve(versions_like(versions, select(versions))).select(*TRANSACTION_COLUMNS))
+
+
 def feed_pairs_in(spark: SparkSession, data_dir: str, month: dt.date) -> DataFrame:
     """Distinct (bu_id, pi_id) of valid feed rows dated in ``month``."""
     u = updates(spark, data_dir)
@@ -100,7 +121,7 @@ def in_month(spark: SparkSession, data_dir: str, month: dt.date = REPORT_MONTH)
 
 
 def on_day(spark: SparkSession, data_dir: str, day: dt.date = REPORT_DAY) -> DataFrame:
-    return filters.on_day(ct(spark, data_dir), day)
+    return ct_where(spark, data_dir, lambda tx: filters.on_day(tx, day))
 
 
 def in_lookback(spark: SparkSession, data_dir: str, month: dt.date = REPORT_MONTH) -> DataFrame:
@@ -117,23 +138,55 @@ def in_previous_month(spark: SparkSession, data_dir: str, month: dt.date = YEAR_
 def lookup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions of the pair named by the earliest lookup request."""
     req = tables.read_access_requests(spark, data_dir)
-    return requests.lookup_first_request(req, ct(spark, data_dir)).select(*TRANSACTION_COLUMNS)
+    return ct_where(spark, data_dir, lambda tx: requests.lookup_first_request(req, tx))
 
 
 def lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pending lookup requests answered against merged transactions."""
-    return requests.answer_lookups(tables.read_access_requests(spark, data_dir), mt(spark, data_dir))
+    req = tables.read_access_requests(spark, data_dir)
+    return requests.answer_lookups(req, mt_where(spark, data_dir, lambda tx: requests.transactions_for_pairs(req, tx)))
 
 
 def transactions_by_instrument_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """History transactions of every requested (business, instrument) pair, each once."""
-    return requests.transactions_for_pairs(tables.read_access_requests(spark, data_dir), ct(spark, data_dir))
+    req = tables.read_access_requests(spark, data_dir)
+    return ct_where(spark, data_dir, lambda tx: requests.transactions_for_pairs(req, tx))
 
 
 def series_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pending series requests answered from the merged ratio series."""
-    series = ratios.ratio_series(mt(spark, data_dir))
-    return requests.answer_series(tables.read_access_requests(spark, data_dir), series)
+    req = tables.read_access_requests(spark, data_dir)
+    asked = requests.series_requests_of(req).select("bu_id").distinct()
+    tx = mt_where(spark, data_dir, lambda tx: tx.join(asked, "bu_id", "left_semi"))
+    return requests.answer_series(req, ratios.ratio_series(tx))
+
+
+def ratio_series_of(spark: SparkSession, data_dir: str, businesses: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Merged ratio series of the given businesses from month ``first`` to ``last``, both included.
+
+    ``businesses`` has ``bu_id``; repeats count once and unknown ids give no rows.
+    Only the asked businesses' transactions are resolved and counted, over the
+    months asked for and the twelve before them.
+    """
+    asked = businesses.select("bu_id").where(F.col("bu_id").isNotNull()).distinct()
+
+    def involved(tx: DataFrame) -> DataFrame:
+        return filters.in_range_months(tx, add_months(first, -12), add_months(last, 1)).join(asked, "bu_id", "left_semi")
+
+    series = ratios.ratio_series(mt_where(spark, data_dir, involved))
+    return series.where(F.col("month").between(F.lit(first), F.lit(last)))
+
+
+def ratio_series_by_business_range(
+    spark: SparkSession, data_dir: str, businesses: Sequence[str] | None = None,
+    first: dt.date = dt.date(2025, 2, 1), last: dt.date = LIVE_MONTH,
+) -> DataFrame:
+    """Chart data of the businesses named, or else of all that pending series requests ask for."""
+    if businesses is None:
+        asked = requests.series_requests_of(tables.read_access_requests(spark, data_dir))
+    else:
+        asked = spark.createDataFrame([(b,) for b in businesses], "bu_id string")
+    return ratio_series_of(spark, data_dir, asked, first, last)
 
 
 # ------------------------------------------------------- customer sets
@@ -236,9 +289,10 @@ def live_ratio(spark: SparkSession, data_dir: str, month: dt.date = LIVE_MONTH)
     return ratios.month_ratios(mt(spark, data_dir), month)
 
 
-def daily_ratio_progress(spark: SparkSession, data_dir: str, month: dt.date = LIVE_MONTH) -> DataFrame:
-    """The live month's ratio of every business at the end of each day so far, feeds included."""
-    return ratios.daily_progress(mt(spark, data_dir), month)
+def daily_ratio_progress(spark: SparkSession, data_dir: str, month: dt.date = LIVE_MONTH,
+                         as_of: dt.date = AS_OF.date()) -> DataFrame:
+    """The live month's ratio of every business at the end of each day up to ``as_of``, feeds included."""
+    return ratios.daily_progress(mt(spark, data_dir), month, as_of)
 
 
 def ratios_for_businesses(spark: SparkSession, data_dir: str, month: dt.date = LIVE_MONTH) -> DataFrame:
@@ -250,7 +304,17 @@ def ratios_for_businesses(spark: SparkSession, data_dir: str, month: dt.date = L
 def business_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged ratio series of the business with the most history rows."""
     top = largest_business(ct(spark, data_dir))
-    return ratios.ratio_series(mt(spark, data_dir)).join(top, "bu_id", "left_semi")
+    return ratios.ratio_series(mt(spark, data_dir).join(top, "bu_id", "left_semi"))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new customers buy again from the business in later months."""
+    return ratios.cohort_retention(mt(spark, data_dir))
+
+
+def recurrent_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each business's monthly sales and the part that recurrent customers paid."""
+    return ratios.recurrent_sales(mt(spark, data_dir))
 
 
 def history_with_live(spark: SparkSession, data_dir: str, month: dt.date = LIVE_MONTH) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.calendar import add_months, in_range
-from ledgerline.operators import customers, ratios
+from ledgerline.operators import customers, ratios, requests
 from ledgerline.operators.resolve import feed_versions, history_versions, incomplete, merged_versions
 from ledgerline.plans import customer_sets as sets
 from ledgerline.plans import jobs
@@ -56,6 +56,20 @@ def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return txn.read_current(spark, path)
 
 
+def lookup_stored_transactions(spark: SparkSession, data_dir: str, bu_id: str | None = None,
+                               pi_id: str | None = None) -> DataFrame:
+    """Transactions of one business and instrument from the stored table, feed rows included.
+
+    Without arguments the pair is that of the earliest complete lookup request.
+    Further pairs are looked up in the same table with ``txn.lookup``.
+    """
+    path = stored_merged(spark, data_dir, new_workspace(spark, "lookup_stored_transactions"))
+    if bu_id is None or pi_id is None:
+        asked = requests.lookup_requests(tables.read_access_requests(spark, data_dir)).orderBy("request_id").first()
+        bu_id, pi_id = (asked["bu_id"], asked["pi_id"]) if asked else (None, None)
+    return txn.lookup(spark, path, bu_id, pi_id)
+
+
 def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the current transactions by month and report each partition read back."""
     root = new_workspace(spark, "write_partitioned")

@@ -410,7 +410,7 @@ FROM (SELECT DISTINCT month FROM diff) m
 DAILY_RATIO_PROGRESS_SQL = _mt_prefix() + """
 , pairs AS (
     SELECT bu_id, pi_id, min(CAST(tu AS DATE)) AS first_day FROM mt
-    WHERE month = DATE '2026-01-01' GROUP BY bu_id, pi_id
+    WHERE month = DATE '2026-01-01' AND tu < TIMESTAMP '2026-01-21' GROUP BY bu_id, pi_id
 ),
 flags AS (
     SELECT p.*, EXISTS (
@@ -419,7 +419,7 @@ flags AS (
     FROM pairs p
 ),
 days AS (
-    SELECT bu_id, CAST(unnest(generate_series(CAST(min(first_day) AS TIMESTAMP), TIMESTAMP '2026-01-31',
+    SELECT bu_id, CAST(unnest(generate_series(CAST(min(first_day) AS TIMESTAMP), TIMESTAMP '2026-01-20',
                                               INTERVAL 1 DAY)) AS DATE) AS day
     FROM flags GROUP BY bu_id
 )
@@ -444,3 +444,34 @@ SELECT CAST(date_trunc('month', tu) AS DATE) AS month, count(*)::BIGINT AS n_pen
        count(DISTINCT id)::BIGINT AS n_ids, min(arrival) AS oldest_arrival
 FROM per_run GROUP BY 1
 """
+
+REQUESTED_SERIES_OF_A_YEAR_SQL = _mt_prefix() + "," + _MT_SERIES + f"""
+SELECT {_SERIES_COLS} FROM series
+WHERE month BETWEEN DATE '2025-02-01' AND DATE '2026-01-01'
+  AND bu_id IN (SELECT bu_id FROM access_requests WHERE kind = 'series')
+"""
+
+STORED_LOOKUP_SQL = _mt_prefix() + f"""
+, asked AS (
+    SELECT bu_id, pi_id FROM access_requests
+    WHERE kind = 'lookup' AND bu_id IS NOT NULL AND pi_id IS NOT NULL ORDER BY request_id LIMIT 1
+)
+SELECT {_TX} FROM mt WHERE (bu_id, pi_id) IN (SELECT (bu_id, pi_id) FROM asked)
+"""
+
+COHORT_RETENTION_SQL = _mt_prefix() + """
+, cohorts AS (SELECT bu_id, pi_id, min(month) AS cohort FROM mt GROUP BY bu_id, pi_id),
+sizes AS (SELECT bu_id, cohort, count(*) AS cohort_size FROM cohorts GROUP BY bu_id, cohort)
+SELECT bu_id, cohort, month, cohort_size, count(DISTINCT pi_id) AS n_active,
+       count(DISTINCT pi_id)::DOUBLE / cohort_size AS retention
+FROM mt JOIN cohorts USING (bu_id, pi_id) JOIN sizes USING (bu_id, cohort)
+GROUP BY bu_id, cohort, month, cohort_size
+"""
+
+RECURRENT_SALES_SQL = _mt_prefix() + """
+SELECT t.bu_id, t.month, sum(t.amt)::BIGINT AS total_amt,
+       coalesce(sum(t.amt) FILTER (WHERE EXISTS (
+           SELECT 1 FROM mt l WHERE l.bu_id = t.bu_id AND l.pi_id = t.pi_id
+             AND l.month >= t.month - INTERVAL 12 MONTH AND l.month < t.month)), 0)::BIGINT AS recur_amt
+FROM mt t GROUP BY t.bu_id, t.month
+"""

@@ -153,5 +153,5 @@ def rejects_by_reason(files: DataFrame, messages: DataFrame) -> DataFrame:
     """Rejected records per source, reason and UTC day of arrival, for spotting feed regressions."""
     decoded = decode_file_lines(files).unionByName(decode_message_records(distinct_messages(messages)))
     bad = decoded.where(~F.col("valid"))
-    return bad.groupBy("source", F.regexp_replace("reason", "[0-9]+", "N").alias("reason"),
+    return bad.groupBy("source", F.regexp_replace("reason", "found [0-9]+", "found N").alias("reason"),
                        utc_date("arrival").alias("day")).agg(F.count(F.lit(1)).alias("n_records"))

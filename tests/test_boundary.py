@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from fixtures import BOUNDARY_SERIES, SEED_LINES, history
 from ledgerline.operators import customers, filters, ratios
-from ledgerline.operators.resolve import current_transactions
+from ledgerline.operators.resolve import current_transactions, history_versions, resolve, versions_like
 
 M = dt.date(2021, 9, 1)
 
@@ -81,3 +81,21 @@ def test_seed_drift_and_sets(spark):
     assert drift == {("B3", "P7", False, True), ("B9", "P9", True, False)}
     sets = {r["bu_id"]: r["pi_ids"] for r in customers.customer_sets(filters.in_month(tx, M)).collect()}
     assert sets == {"B1": ["P1", "P2", "P3", "P4", "P5"], "B2": ["P4"]}
+
+
+def test_daily_progress_ends_with_its_last_day(spark):
+    tx = current_transactions(history(spark))
+    found = ratios.daily_progress(tx, "2021-09-01", dt.date(2021, 9, 3)).where("bu_id = 'B1'").orderBy("day").collect()
+    assert [(r["day"].day, r["all_count"], r["recur_count"]) for r in found] == [(1, 1, 0), (2, 3, 2), (3, 3, 2)]
+
+
+def test_an_older_version_that_fits_is_not_found(spark):
+    # The id's first version is of the pair asked for; its correction names another instrument.
+    lines = ["x1|5|2021-09-01 00:00:00|B1|P1", "x2|5|2021-09-02 00:00:00|B1|P1"]
+    versions = history_versions(history(spark, lines).unionByName(
+        history(spark, ["x1|5|2021-09-01 00:00:00|B1|P2"], batch_id=2)))
+
+    def pair(tx):
+        return filters.lookup_transactions(tx, "B1", "P1")
+
+    assert [r["id"] for r in pair(resolve(versions_like(versions, pair(versions)))).collect()] == ["x2"]

@@ -93,8 +93,9 @@ def test_daily_progress_matches_month_ratios_cut_at_each_day(spark, sf_mid):
     tx = batch.mt(spark, sf_mid).cache()
     month = dt.date(2026, 1, 1)
     prog = {(r["bu_id"], r["day"]): (r["all_count"], r["recur_count"])
-            for r in ratios.daily_progress(tx, month).collect()}
-    for day in [dt.date(2026, 1, 1), dt.date(2026, 1, 10), dt.date(2026, 1, 16), dt.date(2026, 1, 31)]:
+            for r in ratios.daily_progress(tx, month, dt.date(2026, 1, 20)).collect()}
+    assert max(day for _, day in prog) == dt.date(2026, 1, 20)
+    for day in [dt.date(2026, 1, 1), dt.date(2026, 1, 10), dt.date(2026, 1, 16), dt.date(2026, 1, 20)]:
         cut = tx.where(F.col("t_date") < ts_lit(day + dt.timedelta(days=1)))
         want = {r["bu_id"]: (r["all_count"], r["recur_count"]) for r in ratios.month_ratios(cut, month).collect()}
         got = {b: v for (b, d), v in prog.items() if d == day}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fixtures import UTC, SEED_LINES, file_lines, history
 from ledgerline.operators import customers, ratios
-from ledgerline.operators.resolve import current_transactions, feed_versions, history_versions
+from ledgerline.operators.resolve import current_transactions, feed_versions, history_versions, merged_transactions
 from ledgerline.plans import customer_sets as sets
 from ledgerline.plans import jobs
 from ledgerline.plans import ratio_history
@@ -183,3 +183,64 @@ def test_pending_summary_counts_log_until_compacted(spark, scratch):
     assert got == {dt.date(2021, 2, 1): (1, 1), dt.date(2021, 9, 1): (1, 1)}
     txn.compact(spark, path)
     assert txn.pending_summary(spark, path).count() == 0
+
+
+def day(n):
+    return dt.datetime(2021, 10, n, tzinfo=UTC)
+
+
+def deliveries(spark, *lines_by_day):
+    """Feed rows of several days, for comparison with tables that took them in one by one."""
+    parts = [feeds.valid_updates(feeds.decode_file_lines(file_lines(spark, [line], f"f{n}", day(n)))) for n, line in lines_by_day]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def merged(spark, *lines_by_day):
+    return rows(merged_transactions(history(spark), deliveries(spark, *lines_by_day)))
+
+
+def test_reload_keeps_waiting_and_compacted_feed_rows(spark, scratch):
+    path = stored(spark, scratch)
+    fed = [(5, "t09|99|2021-08-02 10:00:00|B1|P9"), (6, "t30|1|2021-09-05 10:00:00|B2|P1"), (7, "t31|2|2021-12-05 10:00:00|B2|P1")]
+    txn.append_log(updates_of(spark, [fed[0][1]], day(5)).unionByName(updates_of(spark, [fed[1][1]], day(6))), path, "run", 0)
+    txn.compact(spark, path)
+    txn.append_log(updates_of(spark, [fed[2][1]], day(7)), path, "run", 1)
+    for _ in range(2):
+        txn.load(spark, history_versions(history(spark)), path)
+        assert rows(txn.read_current(spark, path)) == merged(spark, *fed)
+    txn.compact(spark, path)
+    assert rows(txn.read_stored(spark, path).select(*txn.TRANSACTION_COLUMNS)) == merged(spark, *fed)
+
+
+def test_unchanged_redelivery_beats_an_older_line_that_comes_later(spark, scratch):
+    path = stored(spark, scratch)
+    line, older = "t09|99|2021-09-02 10:00:00|B1|P2", "t09|50|2021-09-02 10:00:00|B1|P2"
+    fed = [(5, line), (9, line), (7, older)]
+    sizes = []
+    for n, (landed, text) in enumerate(fed):
+        txn.append_log(updates_of(spark, [text], day(landed)), path, "run", n)
+        sizes.append(txn.compact(spark, path).count())
+    assert sizes == [1, 0, 0]
+    assert rows(txn.read_current(spark, path)) == merged(spark, *fed)
+
+
+@pytest.mark.parametrize("stop", ["write_months", "empty_month"])
+def test_fold_stopped_between_months_loses_and_doubles_nothing(spark, scratch, monkeypatch, stop):
+    path = stored(spark, scratch)
+    # t15 is the only row of its month, which is left empty.
+    fed = [(5, "t15|99|2021-09-02 10:00:00|B1|P2"), (6, "t15|98|2021-08-03 10:00:00|B1|P2")]
+
+    def fail(*args, **kwargs):
+        raise OSError("made up for the test: the job dies here")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(txn, stop, fail)
+        with pytest.raises(OSError):
+            txn.fold(spark, path, updates_of(spark, [fed[0][1]], day(5)))
+    assert rows(txn.read_current(spark, path)) == merged(spark, fed[0])
+    txn.fold(spark, path, updates_of(spark, [fed[1][1]], day(6)))
+    assert rows(txn.read_current(spark, path)) == merged(spark, *fed)
+    assert txn.read_stored(spark, path).groupBy("id").count().where("count > 1").isEmpty()

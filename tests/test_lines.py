@@ -31,6 +31,8 @@ CASES = [
     ("d1|-2147483649|2021-09-01 00:00:00|B1|P1", False),
     ("d2| 5|2021-09-01 00:00:00|B1|P1", False),
     ("d3|5|2021-9-01 00:00:00|B1|P1", False),
+    ("d4|5\n|2021-09-01 00:00:00|B1|P1", False),
+    ("d5|5|2021-09-01\n|B1|P1", False),
 ]
 
 
@@ -100,3 +102,8 @@ def test_single_expression_decoder_agrees(spark, line):
     staged = feeds.decode_file_lines(df).collect()[0]
     for f in ["id", "amt", "t_date", "bu_id", "pi_id", "valid"]:
         assert one[f] == staged[f]
+
+
+def test_reject_reasons_keep_their_wording(spark):
+    found = feeds.rejects_by_reason(file_lines(spark, ["a|b", "a|b|c"]), messages(spark, [b"\xff"]))
+    assert {(r["reason"], r["n_records"]) for r in found.collect()} == {("expected 5 fields, found N", 2), ("invalid UTF-8", 1)}

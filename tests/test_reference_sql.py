@@ -50,6 +50,9 @@ BATCH = {
     "business_size_profile": R.BUSINESS_SIZE_PROFILE_SQL,
     "partial_lookback_months": R.PARTIAL_LOOKBACK_MONTHS_SQL,
     "daily_ratio_progress": R.DAILY_RATIO_PROGRESS_SQL,
+    "ratio_series_by_business_range": R.REQUESTED_SERIES_OF_A_YEAR_SQL,
+    "cohort_retention": R.COHORT_RETENTION_SQL,
+    "recurrent_sales": R.RECURRENT_SALES_SQL,
 }
 JOBS = {
     "load_history": R.CURRENT_TRANSACTIONS_SQL,
@@ -66,6 +69,7 @@ JOBS = {
     "bootstrap_state": R.BOOTSTRAP_SETS_SQL,
     "daily_update": R.DAILY_UPDATED_SETS_SQL,
     "monthly_rollover": R.ROLLOVER_SETS_SQL,
+    "lookup_stored_transactions": R.STORED_LOOKUP_SQL,
 }
 
 
