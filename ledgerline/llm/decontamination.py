@@ -89,6 +89,15 @@ def _count_words(batches):
     yield from _parts(counts)
 
 
+def _add_rows(groups: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
+    """The sum of the rows of each of ``n`` groups; rows of a group stand together."""
+    out = np.zeros((n, rows.shape[1]), rows.dtype)
+    if len(groups):
+        first = np.flatnonzero(np.concatenate([[True], groups[1:] != groups[:-1]]))
+        out[groups[first]] = np.add.reduceat(rows, first)
+    return out
+
+
 class Benchmark:
     """The items with the weights of words and, once fitted, the latent directions."""
 
@@ -116,26 +125,30 @@ class Benchmark:
         at = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
         return np.where(self.vocabulary[at] == hashes, at, -1)
 
-    def vector(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A passage's unit TF-IDF vector, as terms of the vocabulary and their values."""
+    def matrix(self, passages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The passages' unit TF-IDF vectors: row, term and value of what lies in the vocabulary, by row."""
+        words, row = np.concatenate(passages), np.repeat(np.arange(len(passages)), [len(x) for x in passages])
         term, square = self.term(words), self.weight(words) ** 2
-        terms, place = np.unique(term[term >= 0], return_inverse=True)
-        values = np.sqrt(np.bincount(place, square[term >= 0], len(terms)))
-        return terms, (values / max(np.sqrt(square.sum()), 1e-9)).astype(np.float32)
+        length = np.sqrt(np.maximum(np.bincount(row, square, len(passages)), 1e-18))
+        inside = term >= 0
+        cells, place = np.unique(row[inside] * len(self.vocabulary) + term[inside], return_inverse=True)
+        row, term = np.divmod(cells, len(self.vocabulary))
+        values = np.sqrt(np.bincount(place, square[inside], len(cells))) / length[row]
+        return row, term, values.astype(np.float32)
 
     def latent(self, passages: list[np.ndarray], directions: np.ndarray) -> np.ndarray:
-        out = np.empty((len(passages), directions.shape[1]), np.float32)
-        for i, words in enumerate(passages):
-            terms, values = self.vector(words)
-            out[i] = values @ directions[terms]
-        return out
+        """The passages times the directions."""
+        row, term, values = self.matrix(passages)
+        return _add_rows(row, values[:, None] * directions[term], len(passages))
 
     def multiply(self, passages: list[np.ndarray], directions: np.ndarray) -> np.ndarray:
-        """The passages' matrix, transposed, times itself, times the directions."""
+        """The passages, transposed, times themselves, times the directions."""
         out = np.zeros(directions.shape)
-        for words in passages:
-            terms, values = self.vector(words)
-            out[terms] += np.outer(values, values @ directions[terms])
+        for i in range(0, len(passages), 500):
+            row, term, values = self.matrix(passages[i:i + 500])
+            latent = _add_rows(row, values[:, None] * directions[term], 500)
+            order = np.argsort(term, kind="stable")
+            out += _add_rows(term[order], values[order, None] * latent[row[order]], len(out))
         return out
 
     def matches(self, item: int, words: np.ndarray) -> float:
@@ -206,7 +219,8 @@ def _compare(benchmark):
         for batch in batches:
             for i in range(0, batch.num_rows, 500):
                 part = batch.slice(i, 500)
-                cosine = _unit(b.latent(_read(part.column("words")), b.directions)) @ b.items.T
+                # Passages keep their length: what lies outside the vocabulary counts against them.
+                cosine = b.latent(_read(part.column("words")), b.directions) @ b.items.T
                 around, found = _read(part.column("around")), []
                 for row, item in zip(*np.nonzero(cosine >= MIN_COSINE)):
                     common = b.matches(int(item), around[row])
