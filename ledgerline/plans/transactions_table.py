@@ -149,7 +149,7 @@ def read_log(spark: SparkSession, path: str, pending_only: bool = True,
 
 
 def read_current(spark: SparkSession, path: str, with_versions: bool = False,
-                 exclude: tuple[str, int] | None = None) -> DataFrame:
+                 exclude: tuple[str, int] | None = None, months: list[dt.date] | None = None) -> DataFrame:
     """The table as readers see it: compacted months merged with the log.
 
     Only ids present in the log are re-resolved.  Other rows pass through an
@@ -157,14 +157,16 @@ def read_current(spark: SparkSession, path: str, with_versions: bool = False,
     when the log is small and shuffles otherwise; a caller's month filter
     still prunes that scan.  The stored rows of logged ids are located from
     the narrow (id, month) columns first (the months are collected: at most
-    one per calendar month), so only those months are read in full.
+    one per calendar month), so only those months are read in full.  A caller
+    that has located the logged ids already passes their ``months``.
     """
     base = read_stored(spark, path)
     log = read_log(spark, path, exclude=exclude)
     if log is not None:
         ids = log.select("id").distinct()
-        located = base.select("id", "month").join(ids, "id", "left_semi").select("month").distinct()
-        months = [r["month"] for r in located.collect()]
+        if months is None:
+            located = base.select("id", "month").join(ids, "id", "left_semi").select("month").distinct()
+            months = [r["month"] for r in located.collect()]
         untouched = base.join(ids, "id", "left_anti")
         old = base.where(F.col("month").isin(months)).join(ids, "id", "left_semi").drop("month")
         touched = old.unionByName(log.drop("run", "batch"))
@@ -180,21 +182,9 @@ def lookup(spark: SparkSession, path: str, bu_id: str | None, pi_id: str | None)
     return lookup_transactions(read_current(spark, path), bu_id, pi_id)
 
 
-def locations(spark: SparkSession, path: str, ids: DataFrame,
-              exclude: tuple[str, int] | None = None) -> DataFrame:
-    """(bu_id, month) of every stored or logged version of the given ids.
-
-    A superset of where the ids currently live, read from narrow columns
-    only; enough to know which business-months a change of these ids can
-    affect.
-    """
-    stored = read_stored(spark, path).select("id", "bu_id", "month").join(ids, "id", "left_semi")
-    out = stored.select("bu_id", "month")
-    log = read_log(spark, path, exclude=exclude)
-    if log is not None:
-        logged = log.select("id", "bu_id", "t_date").join(ids, "id", "left_semi")
-        out = out.unionByName(logged.select("bu_id", utc_month("t_date").alias("month")))
-    return out
+def locate(spark: SparkSession, path: str, ids: DataFrame) -> DataFrame:
+    """``(id, bu_id, month)`` of the stored rows of the given ids, read from narrow columns only."""
+    return read_stored(spark, path).select("id", "bu_id", "month").join(ids.select("id").distinct(), "id", "left_semi")
 
 
 def load(spark: SparkSession, versions: DataFrame, path: str) -> None:

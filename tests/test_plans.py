@@ -1,10 +1,12 @@
 """Physical plans: filters reach the scan, months are pruned, no Python runs per row."""
 
 import datetime as dt
+import re
 
 from ledgerline.operators import filters, ratios
 from ledgerline.plans import transactions_table as txn
 from ledgerline.queries import batch
+from ledgerline.streaming import live
 
 
 def plan(df):
@@ -30,7 +32,7 @@ def test_range_filters_pushed_and_months_pruned(spark, sf_small, scratch):
     assert "PushedFilters: [IsNotNull(t_date), GreaterThanOrEqual(t_date" in p
     assert df.count() == batch.in_month(spark, sf_small).count()
     scan = ratios.month_ratios(txn.read_stored(spark, path), dt.date(2025, 12, 1))
-    assert "PartitionFilters" in plan(scan)
+    assert "PartitionFilters: [isnotnull(month" in plan(scan)
 
 
 def test_pair_lookup_pushes_equality_into_stored_scan(spark, sf_small, scratch):
@@ -44,3 +46,21 @@ def test_pair_lookup_pushes_equality_into_stored_scan(spark, sf_small, scratch):
     p = plan(df)
     assert "EqualTo(bu_id," in p and "EqualTo(pi_id," in p
     assert df.count() >= 1
+
+
+def test_streamed_series_deals_large_businesses_out_by_customer(spark, sf_small):
+    tx = batch.ct(spark, sf_small)
+    keys = tx.select("bu_id", "month").limit(5)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        p = plan(ratios.ratio_series(live.of_businesses(tx, keys, [dt.date(2025, 12, 1)], 12)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    above_join = p[:p.index("LeftSemi")]
+    assert re.search(r"Exchange hashpartitioning\(bu_id#\d+, pi_id#\d+, \d+\), REPARTITION", above_join)
+
+
+def test_series_of_one_business_is_counted_for_it_alone(spark, sf_small):
+    p = plan(batch.business_series(spark, sf_small))
+    assert p.index("LeftSemi") > p.rindex("partial_count(1)", 0, p.index("LeftSemi"))
