@@ -2,7 +2,6 @@
 
 * ``batch``   read-only reports over the input tables.
 * ``jobs``    jobs that write stored tables and return what they stored.
-* ``streams`` Structured Streaming runs over the feeds.
 * ``reference_sql`` independent SQL statements of what several reports
   return, used by the test suite to check them.
 """

@@ -2,9 +2,9 @@
 
 Each call works in a fresh folder under the session's shared checkpoint root
 (see ``ledgerline.plans.workspace``) and returns the table it stored, read
-back.  Transactions used by several steps are first written as the
-month-partitioned transactions table, so later steps prune months instead of
-re-resolving the history.
+back.  Jobs about one month or day resolve the transactions they need and store
+only their own result.  Transactions used by many steps are first written as the
+month-partitioned transactions table, so later steps prune months.
 """
 
 from __future__ import annotations
@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.calendar import add_months, in_range
-from ledgerline.operators import customers, ratios, requests
+from ledgerline.operators import customers, filters, ratios, requests
 from ledgerline.operators.resolve import feed_versions, history_versions, incomplete, merged_versions
 from ledgerline.plans import customer_sets as sets
 from ledgerline.plans import jobs
 from ledgerline.plans import ratio_history as history
 from ledgerline.plans import transactions_table as txn
 from ledgerline.plans.workspace import new_workspace
-from ledgerline.queries.batch import AS_OF, LIVE_MONTH, REPORT_MONTH, largest_business, updates
+from ledgerline.queries.batch import AS_OF, LIVE_MONTH, REPORT_MONTH, ct, largest_business, mt, mt_where, updates
 from ledgerline.sources import feeds, tables
 
 FIRST_MONTH = dt.date(2022, 1, 1)
@@ -112,8 +112,7 @@ def compaction_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def add_members(spark: SparkSession, data_dir: str, month: dt.date = LIVE_MONTH) -> DataFrame:
     """Append the live month's new feed pairs to the stored active set; returns the appended members."""
     root = new_workspace(spark, "add_members")
-    path = stored_history(spark, data_dir, root)
-    tx = txn.read_current(spark, path)
+    tx = ct(spark, data_dir)
     sets.replace_members(spark, f"{root}/sets", "active", month, customers.active_customers(tx, month))
     u = updates(spark, data_dir).where(in_range("t_date", month, add_months(month, 1)))
     return sets.add_members(spark, f"{root}/sets", "active", month, u, return_new=True)
@@ -122,22 +121,18 @@ def add_members(spark: SparkSession, data_dir: str, month: dt.date = LIVE_MONTH)
 def replace_members(spark: SparkSession, data_dir: str, month: dt.date = REPORT_MONTH) -> DataFrame:
     """Fill a month's active set from the history, then replace it from merged transactions."""
     root = new_workspace(spark, "replace_members")
-    ct_path = stored_history(spark, data_dir, f"{root}/ct")
     sets.replace_members(spark, f"{root}/sets", "active", month,
-                         customers.active_customers(txn.read_current(spark, ct_path), month))
-    mt_path = stored_merged(spark, data_dir, f"{root}/mt")
+                         customers.active_customers(ct(spark, data_dir), month))
     sets.replace_members(spark, f"{root}/sets", "active", month,
-                         customers.active_customers(txn.read_current(spark, mt_path), month))
+                         customers.active_customers(mt(spark, data_dir), month))
     return sets.read_set(spark, f"{root}/sets", "active", month)
 
 
 def upsert_ratio_history(spark: SparkSession, data_dir: str, month: dt.date = REPORT_MONTH) -> DataFrame:
     """Write a month's ratios from the history, then again from merged transactions."""
     root = new_workspace(spark, "upsert_ratio_history")
-    ct_path = stored_history(spark, data_dir, f"{root}/ct")
-    history.write_month(spark, f"{root}/ratios", month, ratios.month_ratios(txn.read_current(spark, ct_path), month))
-    mt_path = stored_merged(spark, data_dir, f"{root}/mt")
-    history.write_month(spark, f"{root}/ratios", month, ratios.month_ratios(txn.read_current(spark, mt_path), month))
+    history.write_month(spark, f"{root}/ratios", month, ratios.month_ratios(ct(spark, data_dir), month))
+    history.write_month(spark, f"{root}/ratios", month, ratios.month_ratios(mt(spark, data_dir), month))
     return history.read_history(spark, f"{root}/ratios").where(F.col("month") == F.lit(month))
 
 
@@ -159,26 +154,23 @@ def backfill_ratio_history(spark: SparkSession, data_dir: str, before: dt.date =
 def close_month(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Store the final ratios of the month before ``as_of`` from merged transactions."""
     root = new_workspace(spark, "close_month")
-    tx = txn.read_current(spark, stored_merged(spark, data_dir, root))
-    return jobs.close_month(spark, f"{root}/ratios", tx, as_of)
+    return jobs.close_month(spark, f"{root}/ratios", mt(spark, data_dir), as_of)
 
 
 def bootstrap_state(spark: SparkSession, data_dir: str, month: dt.date = LIVE_MONTH) -> DataFrame:
     """The live month's three sets from the seed and the history."""
     root = new_workspace(spark, "bootstrap_state")
-    tx = txn.read_current(spark, stored_history(spark, data_dir, root))
     seed = tables.read_lookback_pairs(spark, data_dir)
-    return jobs.bootstrap(spark, f"{root}/sets", seed, tx, month)
+    return jobs.bootstrap(spark, f"{root}/sets", seed, ct(spark, data_dir), month)
 
 
 def daily_update(spark: SparkSession, data_dir: str, day: dt.date = UPDATE_DAY,
                  month: dt.date = LIVE_MONTH) -> DataFrame:
     """Bootstrap the live sets, then fold one day of merged transactions into them."""
     root = new_workspace(spark, "daily_update")
-    ct_tx = txn.read_current(spark, stored_history(spark, data_dir, f"{root}/ct"))
-    jobs.bootstrap(spark, f"{root}/sets", tables.read_lookback_pairs(spark, data_dir), ct_tx, month)
-    mt_tx = txn.read_current(spark, stored_merged(spark, data_dir, f"{root}/mt"))
-    return jobs.daily_update(spark, f"{root}/sets", mt_tx, day, month)
+    jobs.bootstrap(spark, f"{root}/sets", tables.read_lookback_pairs(spark, data_dir), ct(spark, data_dir), month)
+    of_day = mt_where(spark, data_dir, lambda tx: filters.on_day(tx, day))
+    return jobs.daily_update(spark, f"{root}/sets", of_day, day, month)
 
 
 def monthly_rollover(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
