@@ -56,7 +56,7 @@ def business_size_profile(tx: DataFrame) -> DataFrame:
         F.min("lo").alias("lo"),
         F.max("hi").alias("hi"),
     )
-    total = tx.agg(F.count(F.lit(1))).scalar()
+    total = per_bu.agg(F.sum("n_txn")).scalar()
     return per_bu.select(
         "bu_id",
         "n_txn",

@@ -243,6 +243,11 @@ def approx_ratio_from_sketches(sketches: DataFrame, months: int = 12) -> DataFra
     sketches of the business.  Each sketch is sent to the ``months`` following
     months, so the shuffle grows with the number of business-months, not with
     transactions, and a stored sketch table answers without the transactions.
+
+    Each estimate is off by about 0.8 per cent (2^14 registers), and the ratio
+    by about 0.01 times the lookback's size over the active set's: good where
+    these are alike, and useless for a few active customers of a business with
+    a hundred times as many before.  Use the exact series there.
     """
     shifted = sketches.select(
         "bu_id",

@@ -91,14 +91,6 @@ def rejects(decoded: DataFrame) -> DataFrame:
     return decoded.where(~F.col("valid")).select(*REJECT_COLUMNS)
 
 
-def file_rejects(decoded_files: DataFrame) -> DataFrame:
-    return rejects(decoded_files)
-
-
-def message_rejects(decoded_messages: DataFrame) -> DataFrame:
-    return rejects(decoded_messages)
-
-
 def reject_bad_lines(files: DataFrame, messages: DataFrame) -> DataFrame:
     """Every feed record that does not decode into a complete transaction."""
     return rejects(decode_file_lines(files)).unionByName(
