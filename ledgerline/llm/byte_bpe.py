@@ -30,7 +30,6 @@ import pyarrow.compute as pc
 import tiktoken
 import zstandard
 from pandas.util import hash_array
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,9 +66,19 @@ def _plain(word: str) -> bool:
     return bool(word) and not EDGE.match(word[0]) and not EDGE.match(word[-1])
 
 
+def _number(docs: pa.Table) -> int:
+    """A number for a block that follows from its texts alone, wherever and however often it is read."""
+    crc, adler = 0, 1
+    for chunk in docs.column("text").cast(pa.large_binary()).chunks:
+        edges = np.frombuffer(chunk.buffers()[1], np.int64)[chunk.offset:chunk.offset + len(chunk) + 1]
+        data = memoryview(chunk.buffers()[2] or b"")[edges[0]:edges[-1]]
+        crc, adler = zlib.crc32(data, crc), zlib.adler32(data, adler)
+    return crc << 31 ^ adler
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
-    """The partition's documents in blocks of bounded length, numbered the same on every run."""
-    task, n, held, size = TaskContext.get().partitionId(), 0, [], 0
+    """The partition's documents in blocks of bounded length, each with its number."""
+    held, size = [], 0
     for batch in batches:
         lengths = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy())
         at = 0
@@ -80,10 +89,12 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]
             size += int(lengths[end - 1] - before)
             at = end
             if size >= BLOCK_BYTES or at < batch.num_rows:
-                yield (task << 32) + n, pa.Table.from_batches(held)
-                n, held, size = n + 1, [], 0
+                docs = pa.Table.from_batches(held)
+                yield _number(docs), docs
+                held, size = [], 0
     if held:
-        yield (task << 32) + n, pa.Table.from_batches(held)
+        docs = pa.Table.from_batches(held)
+        yield _number(docs), docs
 
 
 def _word_lists(texts: list[str | None], n_parts: int) -> dict[int, bytes]:
@@ -183,7 +194,7 @@ def _assemble(ranks, n_parts: int):
             ends = np.concatenate([[0], np.cumsum(np.frombuffer(answer, "<u4", n, 8), dtype=np.int64)])
             halves = np.frombuffer(answer, "<u2", offset=8 + 4 * n).reshape(2, -1)
             raw, ends = np.ascontiguousarray(halves.T).tobytes(), (4 * ends).tolist()
-            for word, a, b in zip(_words(content), ends, ends[1:], strict=True):
+            for word, a, b in zip(_words(content), ends[:-1], ends[1:], strict=True):
                 if word[0] == " ":
                     spaced[word[1:]] = raw[a:b]
                 else:

@@ -30,6 +30,20 @@ def test_byte_bpe_equals_whole_text_encoding(docs):
     assert found == {i: (whole.encode_ordinary(t or ""), (t or "").encode()) for i, t in enumerate(TEXTS)}
 
 
+def test_blocks_get_back_the_ids_of_their_words(docs, monkeypatch):
+    """Run the steps here, with nothing to fall back on for plain texts."""
+
+    class Ranks:
+        value = byte_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+
+    plain = docs.where("doc_id in (5, 13, 15)").select("doc_id", "text").toArrow().to_batches()
+    answers = list(byte_bpe._encode_words(Ranks)(byte_bpe._send_words(3)(iter(plain))))
+    texts = list(byte_bpe._send_texts(iter(plain)))
+    assert {x for b in answers for x in b["block"].to_pylist()} == {x for b in texts for x in b["block"].to_pylist()}
+    monkeypatch.setattr(byte_bpe, "_encoder", None)
+    assert sum(b.num_rows for b in byte_bpe._assemble(Ranks, 3)(iter(answers + texts))) == 3
+
+
 def test_byte_bpe_of_odd_rows(spark):
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     rows = spark.createDataFrame([(None, "a b"), (1, "a b"), (1, "a b"), (1, "c")], "doc_id long, text string")
