@@ -36,12 +36,12 @@ def test_blocks_get_back_the_ids_of_their_words(docs, monkeypatch):
     class Ranks:
         value = byte_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
 
-    plain = docs.where("doc_id in (5, 13, 15)").select("doc_id", "text").toArrow().to_batches()
+    plain = docs.where("doc_id in (5, 11, 14, 15)").select("doc_id", "text").toArrow().to_batches()
     answers = list(byte_bpe._encode_words(Ranks)(byte_bpe._send_words(3)(iter(plain))))
     texts = list(byte_bpe._send_texts(iter(plain)))
     assert {x for b in answers for x in b["block"].to_pylist()} == {x for b in texts for x in b["block"].to_pylist()}
     monkeypatch.setattr(byte_bpe, "_encoder", None)
-    assert sum(b.num_rows for b in byte_bpe._assemble(Ranks, 3)(iter(answers + texts))) == 3
+    assert sum(b.num_rows for b in byte_bpe._assemble(Ranks, 3)(iter(answers + texts))) == 4
 
 
 def test_byte_bpe_of_odd_rows(spark):
