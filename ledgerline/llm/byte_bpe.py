@@ -41,8 +41,8 @@ SPLIT_PATTERN = (
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 EDGE = re.compile(f"[{SPACE}]")
-BLOCK_BYTES = 32_000_000
-BATCH_BYTES = 8_000_000
+BLOCK_BYTES = 10_000_000
+BATCH_BYTES = 4_000_000
 
 BLOCK_SCHEMA = T.StructType([
     T.StructField("block", T.LongType()),
@@ -231,6 +231,7 @@ def _assemble(ranks, n_parts: int):
                                                             pa.array(np.frombuffer(b"".join(held), "<i4"))),
                         })
                         held, size, start = [], 0, i
+                del docs, keys, texts, spaced, first  # before the next block takes their room
 
     return run
 
