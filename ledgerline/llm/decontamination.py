@@ -11,7 +11,8 @@ Latent semantic retrieval in four steps:
    gives latent directions.  Tasks multiply their passages with the directions of
    the last round, and only the summed products, of the size of the benchmark's
    vocabulary, meet.  Passages whose latent vector is close to an item's are
-   candidates.
+   candidates.  Items are searched in blocks of at most ``DIRECTIONS``, each with
+   directions of its own, so that every item has room in its latent space.
 4. A candidate counts when the longest common subsequence of words has
    ``MIN_COMMON`` of the item's weight, and the item's answer is there.
 
@@ -21,6 +22,7 @@ The benchmark, its vocabulary and the directions are small whatever the corpus i
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -236,6 +238,25 @@ def _compare(benchmark):
     return run
 
 
+def _search(docs: DataFrame, known: Benchmark, schema: T.StructType, out: T.StructType) -> DataFrame:
+    """All matches of a block of items, with latent directions fitted to it."""
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(known)
+    passages = stored(docs.mapInArrow(_near_vocabulary(shared), schema), "passages")
+    k = min(DIRECTIONS, len(known.ids), len(known.vocabulary))
+    draw = np.random.default_rng(1).standard_normal((len(known.vocabulary), k)).astype(np.float32)
+    directions = np.linalg.qr(known.multiply(known.words, draw) + 1e-6 * draw)[0].astype(np.float32)
+    for _ in range(ROUNDS):
+        sums = passages.mapInArrow(_multiply(shared, spark.sparkContext.broadcast(directions)), SUMS)
+        of_corpus = _total(sums, directions.size).reshape(directions.shape)
+        of_items = known.multiply(known.words, directions)
+        # The items weigh as much as the corpus, so that each has its directions.
+        both = of_items / np.linalg.norm(of_items) + of_corpus / max(np.linalg.norm(of_corpus), 1e-9)
+        directions = np.linalg.qr(both)[0].astype(np.float32)
+    known.directions, known.items = directions, _unit(known.latent(known.words, directions))
+    return passages.mapInArrow(_compare(spark.sparkContext.broadcast(known)), out)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, text_hash, item_id, at, cosine, common)``: the best match of each item in each document.
 
@@ -246,7 +267,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None).cast("string")
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"), answer)
-    items = [tuple(r) for r in items.distinct().collect() if r[0] is not None and WORD.search(r[1] or "")]
+    items = [tuple(r) for r in items.distinct().orderBy(*items.columns).collect() if r[0] is not None and WORD.search(r[1] or "")]
     text = F.col("text").cast("string")
     docs = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), text.alias("text"))
     field, long, binary = T.StructField, T.LongType(), T.BinaryType()
@@ -255,22 +276,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     if not items:
         return spark.createDataFrame([], out).select("doc_id", "text_hash", "item_id", "at", "cosine", "common")
 
-    known = Benchmark(items, _total(docs.mapInArrow(_count_words, SUMS), BUCKETS))
-    shared = spark.sparkContext.broadcast(known)
+    counts = _total(docs.mapInArrow(_count_words, SUMS), BUCKETS)
     schema = T.StructType([*keys, field("words", binary), field("around", binary)])
-    passages = stored(docs.mapInArrow(_near_vocabulary(shared), schema), "passages")
-
-    k = min(DIRECTIONS, len(items), len(known.vocabulary))
-    draw = np.random.default_rng(1).standard_normal((len(known.vocabulary), k)).astype(np.float32)
-    directions = np.linalg.qr(known.multiply(known.words, draw) + 1e-6 * draw)[0].astype(np.float32)
-    for _ in range(ROUNDS):
-        sums = passages.mapInArrow(_multiply(shared, spark.sparkContext.broadcast(directions)), SUMS)
-        of_corpus = _total(sums, directions.size).reshape(directions.shape)
-        of_items = known.multiply(known.words, directions)
-        # The items weigh as much as the corpus, so that each has its directions.
-        both = of_items / np.linalg.norm(of_items) + of_corpus / max(np.linalg.norm(of_corpus), 1e-9)
-        directions = np.linalg.qr(both)[0].astype(np.float32)
-    known.directions, known.items = directions, _unit(known.latent(known.words, directions))
-    found = passages.mapInArrow(_compare(spark.sparkContext.broadcast(known)), out)
+    blocks = [Benchmark(items[i:i + DIRECTIONS], counts) for i in range(0, len(items), DIRECTIONS)]
+    found = reduce(DataFrame.unionAll, [_search(docs, b, schema, out) for b in blocks])
     best = found.groupBy("doc_id", "text_hash", "item_id").agg(F.max(F.struct("common", "cosine", "at")).alias("x"))
     return best.select("doc_id", "text_hash", "item_id", "x.at", "x.cosine", "x.common")

@@ -124,3 +124,14 @@ def test_leaks_are_found_exact_and_reworded(spark):
     assert all(doc % 100 == item and doc < 200 for doc, item in found)
     assert decontamination.find_leaks(docs.limit(0), benchmark).count() == 0
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
+
+
+def test_leaks_of_a_large_benchmark_are_found(spark):
+    draw = random.Random(8)
+    vocabulary = ["".join(draw.choice("bcdfghklmnprst") + draw.choice("aeiou") for _ in range(4)) for _ in range(20_000)]
+    items = {i: draw.choices(vocabulary, k=draw.randint(20, 50)) for i in range(2000)}
+    rows = [(i, " ".join([*draw.choices(vocabulary, k=40), *item, *draw.choices(vocabulary, k=40)])) for i, item in items.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert len({(i, i) for i in items} & found) >= 1980
