@@ -16,6 +16,8 @@ from ledgerline.llm.queries import fault_labels, tokenizer_file
 from ledgerline.sources.tables import read_table
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
+#: Near duplicates share most of their runs of so many words.
+SHINGLE = 5
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -44,7 +46,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of almost equal ones, and one row of it."""
-    groups = stored(near_duplicates.near_duplicates(docs), "near-duplicate-groups")
+    groups = stored(near_duplicates.near_duplicates(docs, SHINGLE), "near-duplicate-groups")
     kept = _without(docs, groups.where("not kept"))
     repeated = groups.groupBy("doc_id", "text_hash").count().where("count > 1")
     return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])

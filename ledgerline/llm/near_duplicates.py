@@ -1,6 +1,6 @@
-"""Groups of documents whose word pairs are at least four fifths the same.
+"""Groups of documents whose short runs of words are at least four fifths the same.
 
-1. Every text becomes a set of hashed word pairs.  Texts with equal sets form a
+1. Every text becomes a set of hashed runs of words.  Texts with equal sets form a
    class, which one of them stands for from here on.
 2. MinHash signatures are cut into bands; classes with an equal band are
    candidates.  In each such bucket the class that has most company in its other
@@ -20,6 +20,7 @@ probability of 5e-8, and more similar pairs with less.
 
 from __future__ import annotations
 
+from functools import partial
 from math import comb
 
 import numpy as np
@@ -60,12 +61,13 @@ def _least_matches() -> list[tuple[int, int]]:
 LEAST_MATCHES = _least_matches()
 
 
-def _shingles(texts: pa.Array) -> list[np.ndarray]:
-    """The sorted set of hashed word pairs of each text; a single word is a set of its own."""
+def _shingles(texts: pa.Array, n: int) -> list[np.ndarray]:
+    """The sorted set of hashed runs of ``n`` words of each text; a shorter text is one run."""
     data, starts, ends, first = word_spans(texts, lower=True)
     words = word_hashes(data, starts, ends)
-    pairs = run_hashes(words, 2)
-    return [np.unique(pairs[a:b - 1]) if b - a > 1 else mix(words[a:b]) for a, b in zip(first, first[1:])]
+    runs = run_hashes(words, n)
+    return [np.unique(runs[a:b - n + 1]) if b - a >= n else run_hashes(words[a:b], int(b - a)) if b > a else words[:0]
+            for a, b in zip(first, first[1:])]
 
 
 def _signatures(sets: list[np.ndarray]) -> np.ndarray:
@@ -78,10 +80,10 @@ def _signatures(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _sketch(batches):
+def _sketch(batches, n: int):
     """Size, digest and band hashes of each text's set."""
     for batch in (s for b in batches for s in slices(b)):
-        sets = _shingles(batch.column("text"))
+        sets = _shingles(batch.column("text"), n)
         full = [i for i, x in enumerate(sets) if len(x)]
         one, two = np.zeros(len(sets), np.uint64), np.zeros(len(sets), np.uint64)
         bands: list = [None] * len(sets)
@@ -101,10 +103,10 @@ def _sketch(batches):
                               ["doc_id", "n_shingles", "one", "two", "bands", "text_hash"])
 
 
-def _with_sets(batches):
+def _with_sets(batches, n: int):
     """Signature and set, as bytes, of the texts of candidates."""
     for batch in (s for b in batches for s in slices(b)):
-        sets = _shingles(batch.column("text"))
+        sets = _shingles(batch.column("text"), n)
         ones = batch.column("one").to_pylist()
         # Rows that share a doc_id with the candidate, but not its text, go.
         same = [i for i, x in enumerate(sets) if len(x) and int(mix(x).sum().view(np.int64)) == ones[i]]
@@ -177,13 +179,13 @@ def _candidates(classes: DataFrame) -> DataFrame:
     return pairs.join(stored(pairs.groupBy("pivot").agg(F.count(F.lit(1)).alias("n_members")), "pivot-sizes"), "pivot")
 
 
-def _links(docs: DataFrame, classes: DataFrame, id_type: T.DataType) -> DataFrame:
+def _links(docs: DataFrame, classes: DataFrame, id_type: T.DataType, n: int) -> DataFrame:
     """Pairs ``(a, b)`` of classes, enough to connect all that are similar."""
     field = T.StructField
     pairs = _candidates(classes).withColumn("doc_id", F.col("member"))
     schema = T.StructType([field("pivot", id_type), field("member", id_type), field("n_members", T.LongType()),
                            field("signature", T.BinaryType()), field("shingles", T.BinaryType())])
-    groups = stored(pairs.join(docs, "doc_id").mapInArrow(_with_sets, schema), "candidates")
+    groups = stored(pairs.join(docs, "doc_id").mapInArrow(partial(_with_sets, n=n), schema), "candidates")
     pivots = stored(groups.where("pivot = member").select(
         "pivot", F.col("signature").alias("signature_p"), F.col("shingles").alias("shingles_p")), "pivot-sets")
     met = stored(groups.join(pivots, "pivot").mapInArrow(_meet_pivot, T.StructType(
@@ -242,11 +244,12 @@ def components(links: DataFrame) -> DataFrame:
     return names.join(least, "name").select("node", "component")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle: int = 2) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept, text_hash)``, one row for each input row.
 
     Words are runs of characters other than ASCII white space, with A-Z
-    lower-cased; a text's set has its pairs of neighbouring words.  Texts are
+    lower-cased; a text's set has its runs of ``shingle`` words, and a shorter text
+    is one run.  The longer the runs, the closer copies must be.  Texts are
     linked when the sets' intersection has at least 80 per cent of their union.
     ``component_id`` is the smallest doc_id that links lead to; that document is
     kept.  Texts without words, null among them, are linked with nothing.  Rows
@@ -257,13 +260,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     text = F.col("text").cast("string")
     docs = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_hash"))
     long = T.LongType()
-    sketches = stored(docs.mapInArrow(_sketch, T.StructType([
+    sketches = stored(docs.mapInArrow(partial(_sketch, n=shingle), T.StructType([
         id_field, T.StructField("n_shingles", long), T.StructField("one", long), T.StructField("two", long),
         T.StructField("bands", T.ArrayType(long)), T.StructField("text_hash", long)])), "sketches")
     equal = stored(sketches.where("n_shingles > 0").groupBy("one", "two").agg(F.min("doc_id").alias("first")), "classes")
     classes = sketches.join(equal.where("first is not null"), ["one", "two"]).where("doc_id = first")
     classes = classes.select("doc_id", "one", "two", "bands").dropDuplicates(["one", "two"])
-    groups = components(_links(docs, classes, id_field.dataType))
+    groups = components(_links(docs, classes, id_field.dataType, shingle))
     found = equal.join(groups.withColumnRenamed("node", "first"), "first", "left")
     found = stored(found.select("one", "two", F.coalesce("component", "first").alias("component_id")), "class-groups")
     out = sketches.drop("bands").join(found, ["one", "two"], "left")

@@ -23,3 +23,12 @@ def test_odd_rows_and_no_rows_pass_every_stage(spark, sf_small):
         for _, stage in corpus_pipeline.STAGES:
             docs = stored(stage(spark, docs, sf_small), "stage")
         assert docs.count() == left
+
+
+def test_texts_that_share_pairs_but_few_longer_runs_are_kept(spark, sf_small):
+    words = [f"w{i}" for i in range(100)]
+    changed = ["x" if i % 25 == 12 else w for i, w in enumerate(words)]
+    rows = [(1, " ".join(words)), (2, " ".join(changed)), (3, " ".join([*words, "end"]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, sf_small)
+    assert {r.doc_id for r in kept.collect()} == {1, 2}
