@@ -1,8 +1,11 @@
 """Runs of lines that occurred before are cut, found by winnowing line hashes.
 
+A run is three neighbouring lines, or one or two that have ``MIN_WORDS`` words.
 Each pair of neighbouring lines has a hash.  Of the pairs inside every run of
 ``RUN`` lines the least is the run's fingerprint, so two equal runs always share
 one, wherever they stand, while far fewer fingerprints than lines are compared.
+Shorter runs are their own fingerprints.  Runs that consist of shorter ones are
+left out, as those cut the same lines.
 Fingerprints that occur more than once are joined to their positions; around
 each, the match extends both ways over all runs that the fingerprint stands for.
 A run is told by its own hash, and its first occurrence in order of document and
@@ -14,14 +17,18 @@ minimum, so a passage shared by very many documents needs no large group.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.common import stored
 
-#: Lines in a run.
+#: Lines in a run,
 RUN = 3
-WORD_PATTERN = r"[^ \t-\r]"
+#: unless fewer lines have this many words.
+MIN_WORDS = 8
+WORD_PATTERN = r"[^ \t-\r]+"
 
 
 def _text() -> Column:
@@ -32,19 +39,34 @@ def _fingerprints(docs: DataFrame) -> DataFrame:
     """``doc_id, text_hash, fingerprint, runs``; each run with its hash, first line and all its lines' places."""
     lines = F.filter(
         F.transform(F.split(_text(), "\n"), lambda x, i: F.struct(
-            i.alias("i"), F.xxhash64(F.trim(x)).alias("h"), x.rlike(WORD_PATTERN).alias("words"))),
-        lambda x: x["words"])
+            i.alias("i"), F.xxhash64(F.trim(x)).alias("h"), F.regexp_count(x, F.lit(WORD_PATTERN)).alias("words"))),
+        lambda x: x["words"] > 0)
     df = docs.select("doc_id", F.xxhash64(_text()).alias("text_hash"), lines.alias("lines"))
-    df = df.where(F.size("lines") >= RUN)
-    pairs = F.transform(F.sequence(F.lit(0), F.size("lines") - 2),
-                        lambda i: F.xxhash64(F.get("lines", i)["h"], F.get("lines", i + 1)["h"]))
+    df = df.where(F.size("lines") > 0)
+    # The last line has no neighbour, and no run looks at its pair.
+    pairs = F.transform("lines", lambda x, i: F.xxhash64(x["h"], F.get("lines", i + 1)["h"]))
     df = df.select("doc_id", "text_hash", "lines", pairs.alias("pairs"))
-    runs = F.transform(F.sequence(F.lit(0), F.size("lines") - RUN), lambda i: F.struct(
-        F.array_min(F.slice("pairs", i + 1, RUN - 1)).alias("fingerprint"),
-        F.xxhash64(*[F.get("lines", i + k)["h"] for k in range(RUN)]).alias("run"),
-        F.array(*[F.get("lines", i + k)["i"] for k in range(RUN)]).alias("places"),
-    ))
-    return df.select("doc_id", "text_hash", F.inline(runs))
+
+    def long(i: Column, n: int) -> Column:
+        """Whether the ``n`` lines from ``i`` have enough words to be a run."""
+        return sum((F.get("lines", i + k)["words"] for k in range(n)), F.lit(0)) >= MIN_WORDS
+
+    def runs(n: int, wanted: Callable[[Column], Column]) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: (i + n <= F.size("lines")) & wanted(i))
+
+        def run(i: Column) -> Column:
+            whole = F.xxhash64(*[F.get("lines", i + k)["h"] for k in range(n)])
+            return F.struct(
+                (F.array_min(F.slice("pairs", i + 1, RUN - 1)) if n == RUN else whole).alias("fingerprint"),
+                whole.alias("run"), F.array(*[F.get("lines", i + k)["i"] for k in range(n)]).alias("places"))
+
+        return F.transform(starts, run)
+
+    return df.select("doc_id", "text_hash", F.inline(F.concat(
+        runs(1, lambda i: long(i, 1)),
+        runs(2, lambda i: long(i, 2) & ~(long(i, 1) & long(i + 1, 1))),
+        runs(RUN, lambda i: ~(long(i, 2) & long(i + 1, 2))),
+    )))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -62,8 +84,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def cut_repeated_lines(docs: DataFrame, count: str | None = None) -> DataFrame:
     """All rows and columns of ``docs``, the text without runs of lines that occurred before.
 
-    A line goes when it lies in three neighbouring lines that all occur in the
-    same order in a document with a smaller doc_id, or further up in its own.
+    A line goes when it lies in three neighbouring lines, or in one or two with
+    eight words, that all occur in the same order in a document with a smaller
+    doc_id, or further up in its own.
     Lines are compared without the spaces around them, and lines without words
     are passed over and stay.  Texts with nothing to cut, null among them, and
     rows without a doc_id stay as they are.  Repeated rows count as one document.

@@ -77,6 +77,14 @@ def test_runs_of_lines_are_cut_once_met(spark):
     assert {r.doc_id: (r.text, r.n_cut) for r in found.collect()} == brute.cut_lines(texts)
 
 
+def test_one_or_two_lines_with_enough_words_are_cut(spark):
+    long, half, other = "a b c d e f g h", "one two three four", "five six seven eight"
+    texts = {1: f"{long}\n{half}\n{other}", 2: long, 3: f"x\n {long}\ny", 4: f"x\n{half}\n\n{other}\nz", 5: f"{half}\nx\n{other}",
+             6: "p\nq\nr", 7: "p\nq", 8: "s\np\nq\nr", 9: f"new {long}\nnew {long}"}
+    found = {r.doc_id: r.text for r in line_dedup.cut_repeated_lines(frame(spark, texts)).collect()}
+    assert found == texts | {2: "", 3: "x\ny", 4: "x\n\nz", 8: "s", 9: f"new {long}"}
+
+
 def test_lines_of_odd_rows(spark):
     rows = spark.createDataFrame([(None, "a\nb\nc"), (1, "a\nb\nc"), (1, "a\nb\nc"), (2, "a\nb\nc\nd")], "doc_id long, text string")
     found = line_dedup.cut_repeated_lines(rows)
