@@ -38,6 +38,8 @@ MIN_Z = 4.0
 PENALTY = 0.1
 #: Evidence beyond this, on the scale of log odds, is cut.
 MAX_EVIDENCE = 12.0
+#: Priors stay this far from 0 and 1.
+LEAST_PRIOR = 1e-4
 ALWAYS = "(any text)"
 FAULTS = ["low_quality", "toxic"]
 WORD = re.compile(r"\w+")
@@ -198,8 +200,9 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     weights = fit(docs, labels)
     rows = stored(evidence(docs, weights), "evidence")
-    share = {f: min(max((labels.where(f).count() + 1) / (labels.where(f"{f} is not null").count() + 2), 1e-4), 0.5)
-             for f in FAULTS}
+    # Labels of bad documents alone tell nothing about others, so they don't count against them.
+    share = {f: min(max((labels.where(f).count() + 1) / (labels.where(f"{f} is not null").count() + 2), LEAST_PRIOR),
+                    1 - LEAST_PRIOR if weights[f] else 0.5) for f in FAULTS}
     for fault in FAULTS:
         base = log(share[fault] / (1 - share[fault]))
         seen = 1 / (1 + F.exp(-(F.col(fault) + base)))
@@ -207,7 +210,7 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
                           f"{fault}-sections")
         sites = sections.groupBy("site").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
         total = sites.agg(F.sum("bad") / F.sum("n")).first()[0]
-        whole = min(max(total if total is not None else share[fault], 1e-4), 0.5)
+        whole = min(max(total if total is not None else share[fault], LEAST_PRIOR), 1 - LEAST_PRIOR)
         sites = sites.withColumn("whole", F.lit(whole))
         m = _strength(sites, "whole")
         sites = sites.select(F.col("site").alias("_site"), ((F.col("bad") + m * whole) / (F.col("n") + m)).alias("of_site"))
@@ -218,7 +221,7 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
         # Few rows, one for each section of a site; Spark broadcasts them only where they are small.
         rows = rows.join(stored(prior, f"{fault}-priors"), F.col("site").eqNullSafe(F.col("_site"))
                          & F.col("section").eqNullSafe(F.col("_section")), "left")
-        limited = F.least(F.greatest("prior", F.lit(1e-4)), F.lit(0.5))
+        limited = F.least(F.greatest("prior", F.lit(LEAST_PRIOR)), F.lit(1 - LEAST_PRIOR))
         odds = F.col(fault) + _logit(limited)
         rows = rows.withColumn(fault, 1 / (1 + F.exp(-odds))).drop("_site", "_section", "prior")
     kept = F.greatest(*FAULTS) <= 0.5

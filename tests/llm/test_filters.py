@@ -103,6 +103,27 @@ def test_quality_model_without_labels_or_documents(judged):
     assert quality_model.judge(docs.limit(0), labels).count() == 0
 
 
+def test_bad_sites_count_against_their_documents(spark):
+    # Invented documents; the insult is invented too.
+    draw = random.Random(6)
+
+    def text():
+        return [draw.choice("bcdfgh") + draw.choice("aeiou") + draw.choice("lmnrst") for _ in range(30)]
+
+    share = {"good": 0.05, "even": 0.5, "worst": 0.95}
+    rows = []
+    for i in range(900):
+        site = list(share)[i % 3]
+        toxic = draw.random() < share[site]
+        rows.append((i, " ".join(text() + ["zorgface"] * toxic), site, "en", toxic))
+    same = " ".join(text())
+    rows += [(1000 + i, same, site, "en", None) for i, site in enumerate(share)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, toxic boolean")
+    labels = docs.where("toxic is not null").select("doc_id", F.lit(False).alias("low_quality"), "toxic")
+    found = {r.doc_id: r.toxic / (1 - r.toxic) for r in quality_model.judge(docs, labels).where("doc_id >= 1000").collect()}
+    assert found[1002] > 5 * found[1001] > 25 * found[1000]
+
+
 def test_leaks_are_found_exact_and_reworded(spark):
     draw = random.Random(7)
     vocabulary = ["".join(draw.choice("bcdfghklmnprst") + draw.choice("aeiou") for _ in range(draw.randint(1, 4)))
