@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 
 
 def _fs(spark: SparkSession, path: str):
@@ -29,3 +29,9 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def append_row(spark: SparkSession, path: str, **values: Column) -> None:
+    """Append one row to a small bookkeeping table."""
+    row = spark.range(0, 1, 1, 1).select(*[value.alias(name) for name, value in values.items()])
+    row.write.mode("append").parquet(path)

@@ -15,8 +15,7 @@ from pyspark.sql import types as T
 
 from ledgerline.functions.calendar import as_month
 from ledgerline.operators.ratios import SERIES_COLUMNS
-from ledgerline.plans.files import exists, list_dirs, remove_own
-from ledgerline.plans.workspace import new_workspace
+from ledgerline.plans.files import exists, list_dirs
 
 HISTORY_SCHEMA = T.StructType(
     [
@@ -77,24 +76,3 @@ def replace_history(root: str, rows: DataFrame) -> None:
     """Replace the whole history (a backfill); a rerun gives the same table."""
     out = rows.select("bu_id", "all_count", "recur_count", "rcr", "month")
     _by_month(out).write.mode("overwrite").partitionBy("month").parquet(root)
-
-
-def replace_keys(spark: SparkSession, root: str, keys: DataFrame, rows: DataFrame,
-                 months: list[dt.date] | None = None) -> list[dt.date]:
-    """Replace the stored rows of the given (bu_id, month) keys by ``rows``.
-
-    A key without a row in ``rows`` loses its stored row.  Only the months that
-    hold a key are rewritten; each is staged first, since the new content is
-    built from the old.  Returns the rewritten months.
-    """
-    if months is None:
-        months = sorted(r["month"] for r in keys.select("month").distinct().collect())
-    if not months:
-        return []
-    old = read_history(spark, root).where(F.col("month").isin(months)).join(keys, ["bu_id", "month"], "left_anti")
-    content = old.unionByName(rows.join(keys, ["bu_id", "month"], "left_semi").select(*SERIES_COLUMNS))
-    stage = new_workspace(spark, "ratio-keys")
-    content.write.mode("overwrite").parquet(stage)
-    write_months(spark, root, months, spark.read.parquet(stage))
-    remove_own(spark, stage)
-    return months

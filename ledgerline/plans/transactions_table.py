@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,7 +34,7 @@ from ledgerline.operators.resolve import (
     VERSION_COLUMNS,
     resolve,
 )
-from ledgerline.plans.files import exists, remove_own
+from ledgerline.plans.files import append_row, exists, remove_own
 from ledgerline.plans.workspace import new_workspace
 
 STORED_SCHEMA = T.StructType(
@@ -54,6 +54,8 @@ LOG_SCHEMA = T.StructType([f for f in STORED_SCHEMA.fields if f.name != "month"]
 #: A replacement of months: its staging folder and the months it replaces.
 FOLD_SCHEMA = "stage string, months array<date>"
 SORT_KEY = ["month", "bu_id", "pi_id"]
+#: What a transaction says, in the order that breaks ties between versions.
+CONTENT = ["t_date", "amt", "bu_id", "pi_id"]
 
 
 def _stored(df: DataFrame) -> DataFrame:
@@ -93,6 +95,10 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return stored.where(~F.col("month").isin(months)).unionByName(spark.read.schema(STORED_SCHEMA).parquet(f"{stage}/content"))
 
 
+def _fold_row(stage: str, months: list[dt.date]) -> dict[str, Column]:
+    return {"stage": F.lit(stage), "months": F.array(*[F.lit(m) for m in months]).cast("array<date>")}
+
+
 def _replace_months(spark: SparkSession, path: str, stage: str, months: list[dt.date]) -> dict[dt.date, int]:
     """Put the staged content in place of the given months; returns each month's rows.
 
@@ -105,14 +111,13 @@ def _replace_months(spark: SparkSession, path: str, stage: str, months: list[dt.
     for m in months:
         if m not in sizes:
             empty_month(spark, path, m)
-    done = spark.createDataFrame([(stage, months)], FOLD_SCHEMA)
-    done.coalesce(1).write.mode("append").parquet(f"{path}/_folds_done")
+    append_row(spark, f"{path}/_folds_done", **_fold_row(stage, months))
     return {m: sizes.get(m, 0) for m in months}
 
 
 def _announce(spark: SparkSession, path: str, stage: str, months: list[dt.date]) -> dict[dt.date, int]:
     """Record a complete staged replacement, then carry it out."""
-    spark.createDataFrame([(stage, months)], FOLD_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/_folds")
+    append_row(spark, f"{path}/_folds", **_fold_row(stage, months))
     return _replace_months(spark, path, stage, months)
 
 
@@ -182,16 +187,11 @@ def lookup(spark: SparkSession, path: str, bu_id: str | None, pi_id: str | None)
     return lookup_transactions(read_current(spark, path), bu_id, pi_id)
 
 
-def locate(spark: SparkSession, path: str, ids: DataFrame) -> DataFrame:
-    """``(id, bu_id, month)`` of the stored rows of the given ids, read from narrow columns only."""
-    return read_stored(spark, path).select("id", "bu_id", "month").join(ids.select("id").distinct(), "id", "left_semi")
-
-
 def load(spark: SparkSession, versions: DataFrame, path: str) -> None:
     """Replace the stored history by the resolved versions (a rerun replaces, never appends).
 
     Rows that came from the feeds stay: those in the log, which is left as it
-    is, and those already folded into the months.
+    is, those already folded into the months, and redeliveries of stored rows.
     """
     if not exists(spark, path):
         write_months(resolve(versions), path, mode="overwrite")
@@ -200,6 +200,8 @@ def load(spark: SparkSession, versions: DataFrame, path: str) -> None:
     stored = read_stored(spark, path)
     stage = new_workspace(spark, "load")
     fed = stored.where(F.col("src") == FEED).drop("month")
+    again = read_arrivals(spark, path)
+    fed = fed if again is None else fed.unionByName(again)
     _stored(resolve(versions.unionByName(fed))).write.parquet(f"{stage}/content")
     staged = spark.read.schema(STORED_SCHEMA).parquet(f"{stage}/content")
     months = stored.select("month").unionByName(staged.select("month")).distinct().collect()
@@ -207,51 +209,81 @@ def load(spark: SparkSession, versions: DataFrame, path: str) -> None:
     remove_own(spark, stage)
 
 
-def changes(spark: SparkSession, path: str, incoming_versions: DataFrame) -> DataFrame:
-    """Ids for which an incoming version wins: the new row, ``old_months`` and ``same``.
+def read_arrivals(spark: SparkSession, path: str) -> DataFrame | None:
+    """Rows delivered again unchanged since they were stored, with their later arrival, or None.
+
+    Readers don't need them, as the stored row says the same.  They only matter to
+    ``changes``: an older line that comes in late must lose to the redelivery.
+    """
+    folder = f"{path}/_arrivals"
+    return spark.read.schema(LOG_SCHEMA).parquet(folder) if exists(spark, folder) else None
+
+
+def changes(spark: SparkSession, path: str, incoming_versions: DataFrame, pending: DataFrame | None = None) -> DataFrame:
+    """Ids for which an incoming version wins: the new row, ``before``, ``old_months`` and ``same``.
+
+    ``before`` is the content that the id had, null for new ids, and
+    ``old_months`` the months where it is stored.  ``same`` marks winners that
+    differ from the stored row only in when they arrived.  Versions that lose
+    give no row.  ``pending`` are logged versions that readers see already.
 
-    ``old_months`` holds the months where the id is stored and is null for new
-    ids.  ``same`` marks winners that differ from the stored row only in when
-    they arrived.  Versions that lose to the stored row give no row.  The stored
-    months of the incoming ids are found from the ``id`` and ``month`` columns
-    alone; full rows are then read from those months only.
+    The stored months of the incoming ids are found from the ``id`` and ``month``
+    columns alone; full rows are then read from those months only.  One more
+    shuffle by id brings what was known and what comes in together.
     """
     inc = resolve(incoming_versions)
     ids = inc.select("id")
     stored = read_stored(spark, path)
     located = stored.select("id", "month").join(ids, "id", "left_semi").select("month").distinct()
     months = sorted(r["month"] for r in located.collect())
-    old = stored.where(F.col("month").isin(months)).join(ids, "id", "left_semi")
-    content, version = F.struct(*FIELDS[1:]), F.struct(*VERSION_COLUMNS)
-    before = old.groupBy("id").agg(F.collect_set("month").alias("old_months"), F.collect_set(content).alias("contents"),
-                                   F.max(version).alias("version"))
-    winners = resolve(old.drop("month").unionByName(inc.drop("month"))).join(before, "id", "left")
-    same = F.coalesce(F.col("contents") == F.array(content), F.lit(False))
-    return winners.where(~same | (version > F.col("version"))).select(*STORED_COLUMNS, "old_months", same.alias("same"))
+    rank, none = F.struct(*VERSION_COLUMNS, *CONTENT), F.lit(None)
+    known = stored.where(F.col("month").isin(months)).select("id", rank.alias("old"), "month")
+    for more in (read_arrivals(spark, path), pending):
+        if more is not None:
+            known = known.unionByName(more.select("id", rank.alias("old"), none.cast("date").alias("month")))
+    new = inc.select("id", rank.alias("new"))
+    both = known.join(ids, "id", "left_semi").unionByName(new, allowMissingColumns=True)
+    met = both.groupBy("id").agg(F.max("old").alias("old"), F.max("new").alias("new"),
+                                 F.collect_set("month").alias("old_months"))
+    content = {side: F.struct(*[F.col(f"{side}.{c}").alias(c) for c in CONTENT]) for side in ("old", "new")}
+    return met.where(F.col("old").isNull() | (F.col("new") > F.col("old"))).select(
+        "id", *[F.col(f"new.{c}").alias(c) for c in FIELDS[1:] + VERSION_COLUMNS], utc_month("new.t_date").alias("month"),
+        F.when(F.col("old").isNotNull(), content["old"]).alias("before"), "old_months",
+        (F.col("old").isNotNull() & (content["old"] == content["new"])).alias("same"))
 
 
 def fold(spark: SparkSession, path: str, incoming_versions: DataFrame) -> DataFrame:
     """Apply versions to the stored months, rewriting only months whose content changes.
 
-    Returns (month, n_rows) for every rewritten month.  The list of affected
-    months is collected: it has at most one entry per calendar month.  A winner
-    that only arrived later than an equal stored row changes no month; it goes to
-    the log instead, so that it still beats older arrivals that come after it.
+    Returns (month, n_rows) for every rewritten month.
+    """
+    recover(spark, path)
+    stage = new_workspace(spark, "changes")
+    changes(spark, path, incoming_versions).write.parquet(stage)
+    result = fold_changes(spark, path, spark.read.parquet(stage))
+    remove_own(spark, stage)
+    return result
+
+
+def fold_changes(spark: SparkSession, path: str, winners: DataFrame) -> DataFrame:
+    """Apply stored ``changes`` to the months; doing it again gives the same months.
+
+    The list of affected months is collected: it has at most one entry per calendar
+    month.  A winner that only arrived later than an equal stored row changes no
+    month; its arrival is kept aside, so that it still beats older arrivals that
+    come after it.
     """
     recover(spark, path)
-    stage = new_workspace(spark, "fold")
-    changes(spark, path, incoming_versions).write.mode("overwrite").parquet(f"{stage}/changed")
-    winners = spark.read.parquet(f"{stage}/changed")
     changed = winners.where(~F.col("same"))
     months = changed.select(F.col("month").alias("m")).unionByName(
         changed.select(F.explode("old_months").alias("m"))).distinct()
     affected = sorted(r["m"] for r in months.collect())
     later = winners.where(F.col("same") & ~F.col("month").isin(affected))
     if not later.isEmpty():
-        append_log(later.select(*STORED_COLUMNS).drop("month"), path, f"arrivals-{stage.rsplit('-', 1)[-1]}", 0)
+        later.select(*LOG_SCHEMA.names).write.mode("append").parquet(f"{path}/_arrivals")
     if not affected:
-        remove_own(spark, stage)
         return spark.createDataFrame([], "month date, n_rows bigint")
+    stage = new_workspace(spark, "fold")
     rewritten = winners.where(F.col("month").isin(affected) | ~F.col("same"))
     keep = read_stored(spark, path).where(F.col("month").isin(affected)).join(rewritten.select("id"), "id", "left_anti")
     content = keep.unionByName(rewritten.select(*STORED_COLUMNS))
@@ -288,13 +320,29 @@ def pending_summary(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _empty_folded(spark: SparkSession, path: str) -> None:
+    """Empty the log folders that earlier compactions folded.
+
+    They are left until the next compaction for readers that had started before
+    the months were rewritten.
+    """
+    done = f"{path}/_log_compacted"
+    if not exists(spark, done):
+        return
+    held = read_log(spark, path, pending_only=False).select("run", "batch").distinct()
+    for run, batch in held.join(spark.read.parquet(done), ["run", "batch"], "left_semi").collect():
+        spark.createDataFrame([], LOG_SCHEMA).write.mode("overwrite").parquet(f"{log_path(path)}/run={run}/batch={batch}")
+
+
 def compact(spark: SparkSession, path: str) -> DataFrame:
     """Fold the pending log into the months it changes; returns (month, n_rows) of those months.
 
     The (run, batch) pairs to fold are listed first and recorded once the months
     are rewritten.  A compaction interrupted half way is run again: folding the
-    same versions twice gives the same months.
+    same versions twice gives the same months.  Nothing is pending afterwards,
+    and the next compaction frees the space of the folded versions.
     """
+    _empty_folded(spark, path)
     log = read_log(spark, path)
     if log is None:
         return spark.createDataFrame([], "month date, n_rows bigint")

@@ -18,7 +18,7 @@ from ledgerline.functions.calendar import add_months, in_range
 from ledgerline.operators import customers, filters, ratios, requests
 from ledgerline.operators.resolve import feed_versions, history_versions, incomplete, merged_versions
 from ledgerline.plans import customer_sets as sets
-from ledgerline.plans import jobs
+from ledgerline.plans import jobs, nightly
 from ledgerline.plans import ratio_history as history
 from ledgerline.plans import transactions_table as txn
 from ledgerline.plans.workspace import new_workspace
@@ -194,3 +194,17 @@ def daily_replay(spark: SparkSession, data_dir: str, month: dt.date = REPORT_MON
     tx = txn.read_current(spark, stored_history(spark, data_dir, root))
     return jobs.daily_replay(spark, f"{root}/sets", tx, month)
 
+
+
+def nightly_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the history, then run one night for each day on which feed records arrived.
+
+    Returns what each night took in and changed.
+    """
+    root = new_workspace(spark, "nightly_cycle")
+    nightly.load_history(spark, root, history_versions(tables.read_payments(spark, data_dir)))
+    records = feeds.file_records(tables.read_payment_files(spark, data_dir)).unionByName(
+        feeds.message_records(tables.read_payment_messages(spark, data_dir)))
+    for day in nightly.arrival_days(records):
+        nightly.run_night(spark, root, records, day)
+    return nightly.read_reports(spark, root)

@@ -475,3 +475,40 @@ SELECT t.bu_id, t.month, sum(t.amt)::BIGINT AS total_amt,
              AND l.month >= t.month - INTERVAL 12 MONTH AND l.month < t.month)), 0)::BIGINT AS recur_amt
 FROM mt t GROUP BY t.bu_id, t.month
 """
+
+# The table and the ratio series as they stand after every day of arrivals, and before the first.
+_NIGHTS = """
+arrived AS (SELECT *, CAST(timezone('UTC', arrival) AS DATE) AS run_day FROM checked),
+nights AS (SELECT run_day, lag(run_day, 1, run_day - 1) OVER (ORDER BY run_day) AS eve
+           FROM (SELECT DISTINCT run_day FROM arrived)),
+stands AS (SELECT run_day FROM nights UNION SELECT min(eve) FROM nights),
+state AS (
+    SELECT run_day, id, amt, t_date, bu_id, pi_id, tu, CAST(date_trunc('month', tu) AS DATE) AS month
+    FROM (SELECT d.run_day, v.*, row_number() OVER (
+              PARTITION BY d.run_day, id ORDER BY src DESC, seq DESC, arrival DESC, t_date DESC, amt DESC,
+                                                  bu_id DESC, pi_id DESC) AS rn
+          FROM stands d JOIN versions v ON v.src = 0 OR CAST(timezone('UTC', v.arrival) AS DATE) <= d.run_day)
+    WHERE rn = 1
+),
+members AS (SELECT DISTINCT run_day, bu_id, pi_id, month FROM state),
+points AS (
+    SELECT a.run_day, a.bu_id, a.month, count(*) AS all_count, count(*) FILTER (WHERE EXISTS (
+               SELECT 1 FROM members l WHERE l.run_day = a.run_day AND l.bu_id = a.bu_id AND l.pi_id = a.pi_id
+                 AND l.month >= a.month - INTERVAL 12 MONTH AND l.month < a.month)) AS recur_count
+    FROM members a GROUP BY ALL
+)
+"""
+NIGHTLY_REPORTS_SQL = _mt_prefix() + "," + _NIGHTS + """
+SELECT n.run_day,
+       (SELECT count(*) FROM arrived a WHERE a.run_day = n.run_day) AS n_records,
+       (SELECT count(*) FROM arrived a WHERE a.run_day = n.run_day AND NOT a.valid) AS n_invalid,
+       (SELECT count(*) FROM state s WHERE s.run_day = n.run_day
+          AND s.id NOT IN (SELECT id FROM state p WHERE p.run_day = n.eve)) AS n_new,
+       (SELECT count(*) FROM state s JOIN state p USING (id) WHERE s.run_day = n.run_day AND p.run_day = n.eve
+          AND (s.amt, s.t_date, s.bu_id, s.pi_id) <> (p.amt, p.t_date, p.bu_id, p.pi_id)) AS n_changed,
+       (SELECT count(*) FROM state s WHERE s.run_day = n.run_day) AS n_rows,
+       (SELECT count(*) FROM (SELECT * FROM points WHERE run_day = n.run_day) s
+          FULL JOIN (SELECT * FROM points WHERE run_day = n.eve) p ON s.bu_id = p.bu_id AND s.month = p.month
+          WHERE s.all_count IS DISTINCT FROM p.all_count OR s.recur_count IS DISTINCT FROM p.recur_count) AS n_points
+FROM nights n
+"""

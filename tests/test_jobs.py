@@ -167,11 +167,6 @@ def test_history_write_months_empties_only_stored_months(spark, scratch):
     ratio_history.write_months(spark, root, [a, b, c], update)
     assert rows(ratio_history.read_history(spark, root)) == [("B1", a, 3, 3, 1.0)]
     assert not os.path.exists(f"{root}/month={c.isoformat()}")
-    keys = spark.createDataFrame([("B2", b)], "bu_id string, month date")
-    ratio_history.replace_keys(spark, root, keys, spark.createDataFrame([("B2", b, 4, 1, 0.25)], schema))
-    assert rows(ratio_history.read_history(spark, root)) == [("B1", a, 3, 3, 1.0), ("B2", b, 4, 1, 0.25)]
-
-
 def test_pending_summary_counts_log_until_compacted(spark, scratch):
     path = stored(spark, scratch)
     assert txn.pending_summary(spark, path).count() == 0
@@ -223,8 +218,13 @@ def test_unchanged_redelivery_beats_an_older_line_that_comes_later(spark, scratc
     for n, (landed, text) in enumerate(fed):
         txn.append_log(updates_of(spark, [text], day(landed)), path, "run", n)
         sizes.append(txn.compact(spark, path).count())
+        assert txn.pending_summary(spark, path).isEmpty()
     assert sizes == [1, 0, 0]
     assert rows(txn.read_current(spark, path)) == merged(spark, *fed)
+    held = txn.read_log(spark, path, pending_only=False).select("batch").distinct().collect()
+    assert [r["batch"] for r in held] == [2]  # folders folded earlier are empty
+    txn.load(spark, history_versions(history(spark)), path)
+    assert rows(txn.read_current(spark, path)) == merged(spark, *fed)
 
 
 @pytest.mark.parametrize("stop", ["write_months", "empty_month"])

@@ -6,7 +6,7 @@ import re
 from ledgerline.operators import filters, ratios
 from ledgerline.plans import transactions_table as txn
 from ledgerline.queries import batch
-from ledgerline.streaming import live
+from ledgerline.plans import ratio_differences as differences
 
 
 def plan(df):
@@ -48,17 +48,12 @@ def test_pair_lookup_pushes_equality_into_stored_scan(spark, sf_small, scratch):
     assert df.count() >= 1
 
 
-def test_streamed_series_deals_large_businesses_out_by_customer(spark, sf_small):
-    tx = batch.ct(spark, sf_small)
-    keys = tx.select("bu_id", "month").limit(5)
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        p = plan(ratios.ratio_series(live.of_businesses(tx, keys, [dt.date(2025, 12, 1)], 12)))
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-    above_join = p[:p.index("LeftSemi")]
-    assert re.search(r"Exchange hashpartitioning\(bu_id#\d+, pi_id#\d+, \d+\), REPARTITION", above_join)
+def test_ratio_differences_never_group_by_business_before_summing(spark, sf_small):
+    counts = ratios.monthly_pair_counts(batch.ct(spark, sf_small))
+    p = plan(differences.point_differences(counts, counts.limit(5)))
+    by_business = [m for m in re.findall(r"Exchange hashpartitioning\(([^)]*)\)", p) if "pi_id" not in m and "bu_id" in m]
+    assert len(by_business) == 1 and "month" in by_business[0]
+    assert "partial_sum(all_count" in p
 
 
 def test_series_of_one_business_is_counted_for_it_alone(spark, sf_small):

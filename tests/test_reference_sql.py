@@ -70,6 +70,7 @@ JOBS = {
     "daily_update": R.DAILY_UPDATED_SETS_SQL,
     "monthly_rollover": R.ROLLOVER_SETS_SQL,
     "lookup_stored_transactions": R.STORED_LOOKUP_SQL,
+    "nightly_cycle": R.NIGHTLY_REPORTS_SQL,
 }
 
 

@@ -9,7 +9,7 @@ from ledgerline.operators import ratios
 from ledgerline.operators.resolve import history_versions
 from ledgerline.plans import customer_sets as sets
 from ledgerline.plans import jobs
-from ledgerline.plans import ratio_history
+from ledgerline.plans import ratio_differences as differences
 from ledgerline.plans import transactions_table as txn
 from ledgerline.streaming import ingest, live
 from ledgerline.streaming.sources import dump_stream, landing_stream
@@ -114,8 +114,8 @@ def test_streamed_sets_and_series(spark, scratch):
     seed = spark.createDataFrame([tuple(s.split("|")) for s in SEED_LINES], "bu_id string, pi_id string")
     root = f"{scratch}/sets"
     jobs.bootstrap(spark, root, seed, txn.read_current(spark, table), M)
-    hist = f"{scratch}/ratios"
-    jobs.backfill(spark, hist, txn.read_current(spark, table), None)
+    hist = f"{scratch}/series"
+    differences.start(spark, hist, txn.read_current(spark, table))
     landing = land(spark, f"{scratch}/landing")
     cp = f"{scratch}/cp"
     steps = [live.SetUpdate(root, M), live.SeriesUpdate(table, f"{scratch}/rejects", hist, ingest.run_name(cp))]
@@ -124,7 +124,7 @@ def test_streamed_sets_and_series(spark, scratch):
     assert ("B1", "P8") in active and ("B1", "P2") in active and ("B2", "P5") in active
     ratio = {r["bu_id"]: (r["all_count"], r["recur_count"]) for r in live.ratios_from_sets(spark, root, M).collect()}
     assert ratio["B1"] == (6, 3)
-    series = rows(ratio_history.read_history(spark, hist))
+    series = rows(differences.read_series(spark, hist))
     assert series == rows(ratios.ratio_series(txn.read_current(spark, table)))
 
 
