@@ -14,5 +14,8 @@ columns they name, so further columns of any name do no harm.
 * ``passage_dedup``    long word passages repeated across documents
 * ``byte_bpe``         byte-level BPE encoding and decoding
 * ``decontamination``  passages of evaluation benchmarks
+* ``collocations``     the strongest phrases of each language
+* ``conversation_repair``  turns of conversations put in order
+* ``vector_search``    nearest vectors by inner product
 * ``queries``          the operators applied to the stored tables
 """

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import (
     byte_bpe,
+    collocations,
     decontamination,
     licenses,
     line_dedup,
@@ -18,6 +19,7 @@ from ledgerline.llm import (
     text_rules,
     token_files,
     url_rules,
+    vector_search,
 )
 from ledgerline.llm.known_licenses import KNOWN
 from ledgerline.plans.workspace import new_workspace
@@ -120,3 +122,13 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents with passages of the benchmark, exact or reworded, and which items they hold."""
     leaks = decontamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     return leaks.drop("text_hash")
+
+
+def best_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 rows nearest to every twentieth row of the embeddings."""
+    return vector_search.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)

@@ -28,10 +28,11 @@ def _powers(factor: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def word_spans(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(texts: pa.Array, lower: bool = False, gaps: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The words of a column of texts: its bytes, each word's start and end, and each text's first word.
 
-    A word is a run of characters other than ASCII white space.  The last array
+    A word is a run of bytes that are not marked in ``gaps``: ASCII white space, if
+    not given.  The last array
     has one entry more than there are texts; null texts have no words.
     """
     texts = texts.cast(pa.large_binary()).fill_null(b"")
@@ -39,7 +40,7 @@ def word_spans(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nda
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[edges[0]:edges[-1]]
     edges = edges - edges[0]
     inside = np.zeros(len(data) + 2, bool)
-    np.logical_not(SPACES[data], out=inside[1:-1])
+    np.logical_not(gaps[data], out=inside[1:-1])
     starts = inside[1:-1] & ~inside[:-2]
     ends = inside[1:-1] & ~inside[2:]
     cuts = edges[1:-1]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 import re
 from collections import Counter
 
@@ -71,3 +72,59 @@ def statistics(text: str | None) -> tuple:
             covered |= set(range(i, i + 5))
     return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)),
             len(covered), len(words) < 10 or 100 * len(covered) > 20 * len(words))
+
+
+def collocations(rows: list[tuple], least: int, wanted: int) -> list[tuple]:
+    """The best phrases of each language, from counts of all phrases."""
+    counts, total = Counter(), Counter()
+    for lang, text in rows:
+        lang = "und" if lang is None else lang
+        for piece in re.split(r"[.,;:!?\n-\r]", (text or "").translate(LOWER)):
+            words = re.findall(r"[^ \t]+", piece)
+            total[lang] += len(words)
+            for k in range(1, 5):
+                counts.update((lang, *words[i:i + k]) for i in range(len(words) - k + 1))
+    frequent = {x: n for x, n in counts.items() if n >= least and len(x) > 2}
+    held = set()
+    for x, n in frequent.items():
+        words = x[1:]
+        for k in range(2, len(words)):
+            for i in range(len(words) - k + 1):
+                part = (x[0], *words[i:i + k])
+                if 100 * n >= 80 * counts[part]:
+                    held.add(part)
+    best: dict[str, list] = {}
+    for x, n in frequent.items():
+        if x not in held:
+            cuts = [(counts[x[:k]], counts[(x[0], *x[k:])]) for k in range(2, len(x))]
+            score, _, left, right = min((2_000_000 * n // (a + b), i, a, b) for i, (a, b) in enumerate(cuts))
+            best.setdefault(x[0], []).append((-score, -n, " ".join(x[1:]).encode(), left, right))
+    return sorted((lang, rank, x[2].decode(), -x[1], x[3], x[4], total[lang], -x[0])
+                  for lang, found in best.items() for rank, x in enumerate(sorted(found)[:wanted], 1))
+
+
+def repair(rows: list[tuple[str, str]]) -> tuple[int, str, list[str]]:
+    """The cheapest repair of a conversation: cost, edits and turns, by trying all edits in order of cost."""
+    seen, faults = set(), []
+    for row in rows:
+        text = row[1].strip(" \t\n\v\f\r")
+        faults.append("gone" if not text or row in seen else "cut" if text[-1] not in ".!?" else "")
+        seen.add(row)
+    heap, done = [(0, "", 0, "", ())], set()
+    while heap:
+        cost, audit, i, roles, turns = heapq.heappop(heap)
+        if i == len(rows) and re.fullmatch("(s?(ua)+)?", roles):
+            return cost, audit, list(turns)
+        if (i, roles) in done or not re.fullmatch("s?(ua)*u?", roles) or len(roles) > len(rows) + 2:
+            continue
+        done.add((i, roles))
+        for role in ("user", "assistant"):
+            heapq.heappush(heap, (cost + 5, audit + "I", i, roles + role[0], (*turns, f"{role}:")))
+        if i < len(rows):
+            heapq.heappush(heap, (cost + 2, audit + "D", i + 1, roles, turns))
+            if faults[i] != "gone":
+                cost += 5 * (faults[i] == "cut")
+                for edit, price, role in (("K", 0, rows[i][0]), ("R", 1, "user"), ("R", 1, "assistant")):
+                    if role:
+                        heapq.heappush(heap, (cost + price, audit + edit, i + 1, roles + role[0], (*turns, f"{role}:{rows[i][1]}")))
+    raise AssertionError("deleting every row is always a repair")
