@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from math import log
 from operator import eq
 
@@ -32,6 +33,8 @@ from ledgerline.llm.windows import SPACES, slices
 
 FIT_ROWS = 20_000
 MAX_FEATURES = 5_000
+#: A task passes its counts on when it holds those of more features.
+HELD_FEATURES = 200_000
 #: A feature may count when its share among bad documents differs by this many standard errors.
 MIN_Z = 4.0
 #: Weights are held near zero as by so many documents that speak against them.
@@ -61,10 +64,12 @@ def _style(texts: pa.Array) -> np.ndarray:
     return np.ceil(10 * np.array(counts[:2]) / np.maximum(counts[2], 1)).astype(int)
 
 
-def features(texts: pa.Array) -> list[set[str]]:
-    """The distinct words of each text, without case, and its traits of style."""
+def features(texts: pa.Array) -> Iterator[set[str]]:
+    """The distinct words of each text, without case, and its traits of style.
+
+    One text at a time, as the words of many would fill a worker's memory.
+    """
     upper, marks = _style(texts).tolist()
-    out = []
     for text, u, m in zip(texts.to_pylist(), upper, marks):
         words = WORD.findall((text or "").lower())
         found = set(words)
@@ -72,12 +77,18 @@ def features(texts: pa.Array) -> list[set[str]]:
         again = -(-10 * sum(map(eq, words, words[1:])) // len(words)) if words else 0
         found.update([w[:5] + "*" for w in found if len(w) > 5], [w[:4] + "*" for w in found if len(w) > 4])
         found.update((ALWAYS, f"capitals {u}", f"marks {m}", f"variety {variety} of 2^{len(words).bit_length()}", f"stutter {again}"))
-        out.append(found)
-    return out
+        yield found
 
 
 def _count(batches):
     """How many documents have each feature, and how many of those have each fault."""
+    def counted(totals: list[Counter]) -> Iterator[pa.RecordBatch]:
+        names = list(totals[0])
+        for i in range(0, len(names), 100_000):
+            part = names[i:i + 100_000]
+            yield pa.record_batch([pa.array(part), *(pa.array([t[x] for x in part], pa.int64()) for t in totals)],
+                                  ["feature", "n", *FAULTS])
+
     totals = [Counter() for _ in range(1 + len(FAULTS))]
     for batch in (s for b in batches for s in slices(b)):
         flags = [batch.column(f).to_pylist() for f in FAULTS]
@@ -86,11 +97,10 @@ def _count(batches):
             for total, fault in zip(totals[1:], faults):
                 if fault:
                     total.update(found)
-    names = list(totals[0])
-    for i in range(0, len(names), 100_000):
-        part = names[i:i + 100_000]
-        yield pa.record_batch([pa.array(part), *(pa.array([t[x] for x in part], pa.int64()) for t in totals)],
-                              ["feature", "n", *FAULTS])
+        if len(totals[0]) > HELD_FEATURES:
+            yield from counted(totals)
+            totals = [Counter() for _ in totals]
+    yield from counted(totals)
 
 
 def _regress(rows: list[list[int]], bad: np.ndarray, n_features: int) -> np.ndarray:
@@ -138,11 +148,11 @@ def fit(docs: DataFrame, labels: DataFrame) -> dict[str, dict[str, float]]:
 
     def select(batches):
         for batch in (s for b in batches for s in slices(b)):
-            found = features(batch.column("text"))
+            index = [telling.get(f, {}) for f in FAULTS]
+            found = [[sorted(map(i.get, i.keys() & x)) for i in index] for x in features(batch.column("text"))]
             yield pa.record_batch(
-                [*(batch.column(f) for f in FAULTS),
-                 *(pa.array([sorted(map(telling.get(f, {}).get, telling.get(f, {}).keys() & x)) for x in found],
-                            pa.list_(pa.int32())) for f in FAULTS)], [*FAULTS, *(f"of_{f}" for f in FAULTS)])
+                [*(batch.column(f) for f in FAULTS), *(pa.array(x, pa.list_(pa.int32())) for x in zip(*found))],
+                [*FAULTS, *(f"of_{f}" for f in FAULTS)])
 
     flags = [T.StructField(f, T.BooleanType()) for f in FAULTS]
     sets = [T.StructField(f"of_{f}", T.ArrayType(T.IntegerType())) for f in FAULTS]
@@ -162,8 +172,8 @@ def evidence(docs: DataFrame, weights: dict[str, dict[str, float]]) -> DataFrame
 
     def run(batches):
         for batch in (s for b in batches for s in slices(b)):
-            found = features(batch.column("text"))
-            sums = [[sum(map(w.get, w.keys() & x)) for x in found] for w in map(shared.value.get, FAULTS)]
+            known = [shared.value[f] for f in FAULTS]
+            sums = zip(*[[sum(map(w.get, w.keys() & x)) for w in known] for x in features(batch.column("text"))])
             keep = batch.select(["doc_id", "text_hash", "site", "section"])
             yield pa.record_batch([*keep.columns, *(np.clip(np.array(x, float), -MAX_EVIDENCE, MAX_EVIDENCE) for x in sums)],
                                   [*keep.schema.names, *FAULTS])
