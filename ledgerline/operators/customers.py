@@ -8,11 +8,12 @@ all transactions still splits into many small groups.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.calendar import add_months, as_month, utc_instant
+from ledgerline.functions.calendar import add_months, as_month, month_index, utc_instant
 from ledgerline.operators import filters
 
 PAIR = ["bu_id", "pi_id"]
@@ -148,3 +149,46 @@ def merge_recurrent(
 def new_members(stored: DataFrame, incoming: DataFrame, month: dt.date | str) -> DataFrame:
     """Distinct incoming pairs not yet in the stored set."""
     return tag_month(pairs(incoming).join(stored.select(*PAIR), PAIR, "left_anti"), month)
+
+
+def customer_movement(tx: DataFrame, before: dt.date, months: int = 12) -> DataFrame:
+    """How many customers each business wins, keeps, wins back and loses, for months before ``before``.
+
+    A customer's months are compared with one another alone: the month before tells
+    whether they are new, recurrent or returned, and the one after whether they lapse
+    once the lookback has passed.  The lookback's size is the running sum of these, over
+    one row for each month of a business.
+    """
+    idx, pair = month_index("month"), Window.partitionBy("bu_id", "pi_id").orderBy("month")
+    active = tx.select("bu_id", "pi_id", "month").distinct().select(
+        "bu_id", "month", (idx - F.lag(idx).over(pair)).alias("since"), (F.lead(idx).over(pair) - idx).alias("until"))
+    came = active.select("bu_id", "month", F.col("since").isNull().alias("new"), (F.col("since") <= months).alias("recurrent"),
+                         (F.col("since") > months).alias("returned"), F.lit(False).alias("lapsed"))
+    no = F.lit(False)
+    left = active.where(F.col("until").isNull() | (F.col("until") > months)).select(
+        "bu_id", F.add_months("month", months).alias("month"), no.alias("new"), no.alias("recurrent"), no.alias("returned"),
+        F.lit(True).alias("lapsed"))
+    kinds = ["new", "recurrent", "returned", "lapsed"]
+    counts = came.unionByName(left).where(F.col("month") < F.lit(before)).groupBy("bu_id", "month").agg(
+        *[F.count_if(F.col(k)).alias(f"n_{k}") for k in kinds])
+    earlier = Window.partitionBy("bu_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    change = F.col("n_new") + F.col("n_returned") - F.col("n_lapsed")
+    return counts.select("bu_id", "month", F.coalesce(F.sum(change).over(earlier), F.lit(0)).alias("lookback_count"),
+                         *[f"n_{k}" for k in kinds])
+
+
+def by_period(customer_months: DataFrame, periods: Sequence[tuple[dt.date, dt.date]], months: int = 12) -> DataFrame:
+    """Customers and recurrent customers of each business in periods of whole months.
+
+    ``customer_months`` has a row for every month in which a customer bought from a
+    business; no transactions are read.  A period is given by its first and last month.
+    Recurrent customers also bought in the ``months`` before it.  Customers are made
+    distinct for each period before they are counted.
+    """
+    spans = F.array(*[F.struct(F.lit(first).alias("first_month"), F.lit(last).alias("last_month")) for first, last in periods])
+    near = F.filter(spans, lambda p: (F.col("month") >= F.add_months(p["first_month"], -months)) & (F.col("month") <= p["last_month"]))
+    met = customer_months.select("bu_id", "pi_id", "month", F.explode(near).alias("p")).groupBy("bu_id", "pi_id", "p").agg(
+        F.max(F.col("month") >= F.col("p.first_month")).alias("active"), F.max(F.col("month") < F.col("p.first_month")).alias("prior"))
+    counts = met.where("active").groupBy("bu_id", "p.first_month", "p.last_month").agg(
+        F.count(F.lit(1)).alias("all_count"), F.count_if("prior").alias("recur_count"))
+    return counts.withColumn("rcr", F.col("recur_count") / F.col("all_count"))

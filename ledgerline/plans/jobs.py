@@ -8,6 +8,7 @@ repeatable: rerunning it with the same inputs leaves the same tables.
 * ``close_month``       store the final ratios of the month before the run date.
 * ``monthly_rollover``  close the previous month, then rebuild the new month's sets.
 * ``backfill``          store the closed ratio of every past month at once.
+* ``import_file``       apply a large text file, such as another system's history.
 """
 
 from __future__ import annotations
@@ -19,8 +20,12 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.calendar import add_months, as_day, as_month, month_of_instant, utc_instant
 from ledgerline.operators import customers, filters, ratios
+from ledgerline.operators.resolve import feed_versions
 from ledgerline.plans import customer_sets as sets
 from ledgerline.plans import ratio_history as history
+from ledgerline.plans import transactions_table as txn
+from ledgerline.sources import feeds
+from ledgerline.sources.bulk_text import numbered_lines
 
 
 def bootstrap(spark: SparkSession, sets_root: str, seed_pairs: DataFrame, tx: DataFrame,
@@ -151,3 +156,22 @@ def daily_replay(spark: SparkSession, sets_root: str, tx: DataFrame, month: dt.d
         daily_update(spark, sets_root, tx, d, m)
         d += dt.timedelta(days=1)
     return sets.read_sets(spark, sets_root, m, ["active", "recurrent"])
+
+
+def import_file(spark: SparkSession, root: str, table: str, path: str, arrival: dt.datetime) -> DataFrame:
+    """Apply the valid lines of one text file to the transactions table; returns each id's ``line_no``.
+
+    Of the lines of one id the last in the file wins.  ``arrival`` is when the file
+    reached the platform: feed records that came later still win.  Invalid lines go to
+    ``<root>/rejects`` with their number.  Importing the file again changes nothing.
+    """
+    lines = numbered_lines(spark, path).select(F.lit(path).alias("file_name"), "line_no", "line", F.lit(arrival).alias("landed_at"))
+    feeds.decode_file_lines(lines).write.mode("overwrite").parquet(f"{root}/lines")
+    decoded = spark.read.parquet(f"{root}/lines")
+    decoded.where(~F.col("valid")).select("file_name", "line_no", "raw", "reason").write.mode("overwrite").parquet(f"{root}/rejects")
+    fields = ["amt", "t_date", "bu_id", "pi_id", "arrival"]
+    last = decoded.where("valid").groupBy("id").agg(F.max(F.struct("line_no", *fields)).alias("x"))
+    last.select("id", "x.*").write.mode("overwrite").parquet(f"{root}/last_lines")
+    last = spark.read.parquet(f"{root}/last_lines")
+    txn.fold(spark, table, feed_versions(last))
+    return last.select("id", "line_no")

@@ -383,3 +383,7 @@ def feed_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.read_payment_files(spark, data_dir), tables.read_payment_messages(spark, data_dir)
     )
 
+
+def customer_movement(spark: SparkSession, data_dir: str, before: dt.date = LIVE_MONTH) -> DataFrame:
+    """How many customers each business wins, keeps, wins back and loses, month by month."""
+    return customers.customer_movement(mt(spark, data_dir), before)

@@ -10,12 +10,14 @@ month-partitioned transactions table, so later steps prune months.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.calendar import add_months, in_range
 from ledgerline.operators import customers, filters, ratios, requests
+from ledgerline.operators.changes import transaction_changes as changes_of
 from ledgerline.operators.resolve import feed_versions, history_versions, incomplete, merged_versions
 from ledgerline.plans import customer_sets as sets
 from ledgerline.plans import jobs, nightly
@@ -208,3 +210,24 @@ def nightly_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     for day in nightly.arrival_days(records):
         nightly.run_night(spark, root, records, day)
     return nightly.read_reports(spark, root)
+
+
+def transaction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every change that the feeds make to the transactions, for other systems to follow."""
+    path = f"{new_workspace(spark, 'transaction_changes')}/changes"
+    changes_of(ct(spark, data_dir), updates(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+#: The quarters and years of the closed history, by first and last month.
+PERIODS = [(dt.date(y, m, 1), dt.date(y, m + n - 1, 1)) for y in range(2022, 2026) for n in (3, 12) for m in range(1, 13, n)]
+
+
+def ratio_by_period(spark: SparkSession, data_dir: str, periods: Sequence[tuple[dt.date, dt.date]] = PERIODS) -> DataFrame:
+    """Customers and recurrent customer ratio of each business by quarter and year.
+
+    The customers of every month are stored first; other periods can be answered from them alone.
+    """
+    path = f"{new_workspace(spark, 'ratio_by_period')}/customer_months"
+    mt(spark, data_dir).select("bu_id", "pi_id", "month").distinct().write.mode("overwrite").parquet(path)
+    return customers.by_period(spark.read.parquet(path), periods)

@@ -512,3 +512,56 @@ SELECT n.run_day,
           WHERE s.all_count IS DISTINCT FROM p.all_count OR s.recur_count IS DISTINCT FROM p.recur_count) AS n_points
 FROM nights n
 """
+
+TRANSACTION_CHANGES_SQL = _mt_prefix() + """,
+told AS (
+    SELECT id, arrival, amt, t_date, bu_id, pi_id FROM (
+        SELECT *, row_number() OVER (PARTITION BY id, arrival ORDER BY t_date DESC, amt DESC, bu_id DESC, pi_id DESC) AS rn
+        FROM feed) WHERE rn = 1
+    UNION ALL SELECT id, NULL, amt, t_date, bu_id, pi_id FROM ct
+),
+followed AS (
+    SELECT *, row_number() OVER o AS step, lag(amt) OVER o AS old_amt, lag(t_date) OVER o AS old_t_date,
+           lag(bu_id) OVER o AS old_bu_id, lag(pi_id) OVER o AS old_pi_id
+    FROM told WINDOW o AS (PARTITION BY id ORDER BY arrival NULLS FIRST)
+)
+SELECT id, arrival AS changed_at, CASE WHEN step = 1 THEN 'insert' ELSE 'update' END AS change, amt, t_date, bu_id, pi_id,
+       old_amt, old_t_date, old_bu_id, old_pi_id
+FROM followed
+WHERE arrival IS NOT NULL AND (step = 1 OR (amt, t_date, bu_id, pi_id) <> (old_amt, old_t_date, old_bu_id, old_pi_id))
+"""
+
+_MT_MEMBERS = "members AS (SELECT DISTINCT bu_id, pi_id, month FROM mt)"
+
+CUSTOMER_MOVEMENT_SQL = _mt_prefix() + "," + _MT_MEMBERS + """,
+months AS (SELECT DISTINCT b.bu_id, CAST(m.month AS DATE) AS month FROM (SELECT DISTINCT bu_id FROM mt) b,
+           (SELECT unnest(generate_series((SELECT min(month) FROM mt), DATE '2025-12-01', INTERVAL 1 MONTH)) AS month) m),
+stood AS (
+    SELECT s.bu_id, s.month, m.pi_id, bool_or(m.month = s.month) AS now,
+           bool_or(m.month < s.month AND m.month >= s.month - INTERVAL 12 MONTH) AS lately,
+           bool_or(m.month < s.month - INTERVAL 12 MONTH) AS before,
+           bool_or(m.month = s.month - INTERVAL 12 MONTH) AND NOT bool_or(m.month > s.month - INTERVAL 12 MONTH) AS lapsed
+    FROM months s JOIN members m ON m.bu_id = s.bu_id AND m.month <= s.month GROUP BY ALL
+),
+counted AS (
+    SELECT bu_id, month, count(*) FILTER (lately) AS lookback_count,
+           count(*) FILTER (now AND NOT lately AND NOT before) AS n_new, count(*) FILTER (now AND lately) AS n_recurrent,
+           count(*) FILTER (now AND NOT lately AND before) AS n_returned, count(*) FILTER (lapsed) AS n_lapsed
+    FROM stood GROUP BY bu_id, month
+)
+SELECT * FROM counted WHERE n_new + n_recurrent + n_returned + n_lapsed > 0
+"""
+
+RATIO_BY_PERIOD_SQL = _mt_prefix() + "," + _MT_MEMBERS + """,
+firsts AS (SELECT CAST(unnest(generate_series(DATE '2022-01-01', DATE '2025-12-01', INTERVAL 3 MONTH)) AS DATE) AS first_month),
+periods AS (
+    SELECT first_month, CAST(first_month + INTERVAL 2 MONTH AS DATE) AS last_month FROM firsts
+    UNION ALL SELECT first_month, CAST(first_month + INTERVAL 11 MONTH AS DATE) FROM firsts WHERE month(first_month) = 1
+),
+bought AS (SELECT DISTINCT p.*, m.bu_id, m.pi_id FROM periods p JOIN members m ON m.month BETWEEN p.first_month AND p.last_month)
+SELECT bu_id, first_month, last_month, count(*) AS all_count, count(*) FILTER (r) AS recur_count,
+       count(*) FILTER (r)::DOUBLE / count(*) AS rcr
+FROM (SELECT b.*, EXISTS (SELECT 1 FROM members l WHERE l.bu_id = b.bu_id AND l.pi_id = b.pi_id AND l.month < b.first_month
+                            AND l.month >= b.first_month - INTERVAL 12 MONTH) AS r FROM bought b)
+GROUP BY ALL
+"""

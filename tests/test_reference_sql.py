@@ -53,6 +53,7 @@ BATCH = {
     "ratio_series_by_business_range": R.REQUESTED_SERIES_OF_A_YEAR_SQL,
     "cohort_retention": R.COHORT_RETENTION_SQL,
     "recurrent_sales": R.RECURRENT_SALES_SQL,
+    "customer_movement": R.CUSTOMER_MOVEMENT_SQL,
 }
 JOBS = {
     "load_history": R.CURRENT_TRANSACTIONS_SQL,
@@ -71,6 +72,8 @@ JOBS = {
     "monthly_rollover": R.ROLLOVER_SETS_SQL,
     "lookup_stored_transactions": R.STORED_LOOKUP_SQL,
     "nightly_cycle": R.NIGHTLY_REPORTS_SQL,
+    "transaction_changes": R.TRANSACTION_CHANGES_SQL,
+    "ratio_by_period": R.RATIO_BY_PERIOD_SQL,
 }
 
 
