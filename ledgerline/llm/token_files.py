@@ -110,7 +110,8 @@ class WordEncoder:
         cut = {}
         for w in new:
             stem = w.rstrip(MARKS)
-            if stem == w or not stem or not stem[-1].isalnum():
+            # Some letters end in a combining mark once normalised, which goes with the marks that follow.
+            if stem == w or not stem or not unicodedata.normalize("NFC", stem).lower()[-1:].isalnum():
                 stem = w
             cut[w] = (stem.lower() if stem.isascii() else stem, w[len(stem):])
         self._stems({x for pair in cut.values() for x in pair if x})

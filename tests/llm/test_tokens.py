@@ -1,5 +1,8 @@
 """Token ids against the tokenizer libraries applied to whole texts, and back to bytes."""
 
+import random
+import unicodedata
+
 import numpy as np
 import pytest
 import tiktoken
@@ -87,3 +90,17 @@ def test_planes_round_trip_over_several_chunks(tmp_path):
     with open(tmp_path / "f", "rb") as source:
         read = b"".join(token_files._planes(source, dict(zip(names, chunk))).tobytes() for chunk in writer.index)
     assert read == ids.tobytes()
+
+
+def test_words_of_any_script_with_marks_after_them():
+    rng = random.Random(4)
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    encoder, library = token_files.WordEncoder(definition), Tokenizer.from_str(definition)
+    letters = [c for c in map(chr, range(0x21, 0x1F000)) if c.isalpha() or unicodedata.category(c)[0] in "MN"]
+    odd = [c for c in letters if not unicodedata.normalize("NFC", c).lower()[-1:].isalnum()]
+    words = ["BELEDİYESİ.", "क़."] + ["".join(rng.choices(letters, k=rng.randint(0, 3))) + rng.choice(letters + odd * 20)
+                                     + "".join(rng.choices(".,;:!?)\"'-", k=rng.randint(0, 3))) for _ in range(8000)]
+    for i in range(0, len(words), 4):
+        text = " ".join(words[i:i + 4])
+        assert encoder.encode([text])[0] == np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), ascii(text)
