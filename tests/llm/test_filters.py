@@ -156,3 +156,19 @@ def test_leaks_of_a_large_benchmark_are_found(spark):
     benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()}
     assert len({(i, i) for i in items} & found) >= 1980
+
+
+def test_leaks_of_any_length_are_found(spark):
+    draw = random.Random(9)
+    vocabulary = ["".join(draw.choice("bcdfghklmnprst") + draw.choice("aeiou") for _ in range(4)) for _ in range(20_000)]
+    sizes = [5, 6, 7, 8, 10, 11, 12, 14, 33, 63, 64, 65, 150, 200, 300, 500, 1000]
+    items = {i: draw.choices(vocabulary, k=sizes[i % len(sizes)]) for i in range(6 * len(sizes))}
+    rows = [(i, " ".join([*draw.choices(vocabulary, k=draw.randint(0, 90)), *item, *draw.choices(vocabulary, k=draw.randint(0, 90))]))
+            for i, item in items.items()]
+    rows += [rows[0], (1000, " ".join([*draw.choices(vocabulary, k=100_000), *items[13]]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
+    found = [(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()]
+    wanted = {(i, i) for i in items} | {(1000, 13)}
+    assert len(wanted & set(found)) >= 0.98 * len(wanted)
+    assert len(found) == len(set(found)) and set(found) <= wanted
