@@ -81,3 +81,21 @@ NOTICES = {
 }
 
 KNOWN = TEXTS | NOTICES
+
+#: Long licences, by the SHA-256 of the canonical form of their whole official text.
+DIGESTS = {
+    "Apache-2.0": "cfb1230a2834ea0e9b4a5240dae2898639c17327a6d16e22a0ce3019bbbaad5e",
+    "Artistic-1.0-Perl": "4834e699353522cfb463bd8b374752ecf02156bb3f5dfb53d0edb502a112a651",
+    "BSD-3-Clause (University of California)": "d0a339eb5454123c6a1f2696aace557e0561866f3fe33b93ffad58ecfcab7060",
+    "CC0-1.0": "fc3b7547cd22a69f533f8dc61ce0b9bba032990bd8d72935ddd5cf7045643f54",
+    "GFDL-1.2": "70237cc91948225e8157b5a7cb19627eab8210040b015d502749ba5d169ade69",
+    "GFDL-1.3": "3edefa68f866690e9f1548a04e9995b0605ea65ada82d7e44fa58deb572467dc",
+    "GPL-1.0": "ccb759ed9f97b19013bbb75be2c230355e8b3993d435c1885559ea0b715b8cca",
+    "GPL-2.0": "5ef1f5f0461a54997a170af5c87102900e651106207b80558de731fd1db30832",
+    "GPL-3.0": "e5663b20b255ec5768c1bbce2bb32b32f86778c0a3e0c1155c38e2738eb047c6",
+    "LGPL-2.0": "ffd8730789ab0fc5853425d608bf29d213379ce803c8549814e85648681ef32a",
+    "LGPL-2.1": "0af47c8da0e16365147be761910b2af02249ed8ea2f5dbed0a027d6f7639058a",
+    "LGPL-3.0": "26aeb5d3e16e4dee74aba841e3bb744f36eef8e902c291b36439a8a02441cb95",
+    "MPL-1.1": "fa86db59fdbe89d9d837465b9550f6402d4628d9cfaef87f3abe5a97af5faa8f",
+    "MPL-2.0": "a64e7b09e84ed98929faf12d13770c23a2548b3285c09472dbf8b804769ab4b7",
+}

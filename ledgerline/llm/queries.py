@@ -21,7 +21,7 @@ from ledgerline.llm import (
     url_rules,
     vector_search,
 )
-from ledgerline.llm.known_licenses import KNOWN
+from ledgerline.llm.known_licenses import DIGESTS, KNOWN
 from ledgerline.plans.workspace import new_workspace
 from ledgerline.sources.tables import read_table
 
@@ -82,7 +82,7 @@ def cut_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def known_license_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known licences and licence notices that each document is or has."""
-    return licenses.find_licenses(read_table(spark, data_dir, "documents"), KNOWN)
+    return licenses.find_licenses(read_table(spark, data_dir, "documents"), KNOWN, DIGESTS)
 
 
 #: Sections of sites that are taken or left whatever their pages are like.

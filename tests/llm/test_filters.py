@@ -1,5 +1,6 @@
 """Licences, URLs, text rules, document quality and benchmark leaks on small invented tables."""
 
+import os
 import random
 
 import brute
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.llm import decontamination, licenses, quality_model, text_rules, url_rules
-from ledgerline.llm.known_licenses import KNOWN, TEXTS
+from ledgerline.llm.known_licenses import DIGESTS, KNOWN, TEXTS
 from ledgerline.llm.queries import URL_POLICY
 
 
@@ -23,8 +24,40 @@ def test_licenses_are_found_whatever_their_layout(spark):
     assert licenses.find_licenses(rows.limit(0), KNOWN).count() == 0
 
 
+def test_ordinary_license_files_are_found_whole(spark):
+    # Copyright holders are made up.
+    holder = "Copyright (c) 2020, A. Nobody\n"
+    mit, bsd, zlib = TEXTS["MIT"], TEXTS["BSD-2-Clause"], TEXTS["Zlib"]
+    files = [
+        ("MIT", "MIT License\n\n" + holder + mit), ("MIT", "The MIT License (MIT)\n=====\n" + holder + "\n" + mit),
+        ("MIT", ("\ufeffMIT License\n\n" + holder + mit).replace("\n", "\r\n")), ("MIT", holder + "All rights reserved.\n\nMIT License\n" + mit),
+        ("BSD-2-Clause", "BSD 2-Clause License\n\n" + holder + "All rights reserved.\n" + bsd),
+        ("BSD-2-Clause", holder + bsd.replace("\n1. ", "\n  * ").replace("\n2. ", "\n  * ")), ("BSD-2-Clause", holder + bsd.replace("\n1. ", "\n (a) ")),
+        ("Zlib", "zlib License\n" + holder + zlib), (None, "MIT License\n" + mit[:-60]), (None, "MIT License\n"), (None, "word " * 100_000 + "license"),
+    ]
+    rows = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(files)] + [(0, files[0][1])], "doc_id long, text string")
+    found = licenses.find_licenses(rows, KNOWN, DIGESTS).where("scope = 'document'").collect()
+    assert {r.doc_id: r.license_id for r in found} == {i: known for i, (known, _) in enumerate(files) if known}
+    assert {r.doc_id: r.n for r in found}[0] == 2  # repeated rows are taken together
+
+
 def test_known_licenses_have_digests_of_their_own(spark):
-    assert licenses.known_digests(spark, KNOWN).count() == len(KNOWN)
+    assert licenses.known_digests(spark, KNOWN, DIGESTS).count() == len(KNOWN) + len(DIGESTS)
+
+
+def test_digests_are_those_of_the_official_texts(spark):
+    folder = "/usr/share/common-licenses"  # Debian and its relatives have the texts here
+    names = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0"}
+    texts = []
+    for name, known in names.items():
+        if os.path.exists(f"{folder}/{name}"):
+            with open(f"{folder}/{name}", encoding="utf-8") as file:
+                texts.append((known, file.read()))
+    if not texts:
+        pytest.skip("no licence texts on this machine")
+    rows = spark.createDataFrame(texts, "doc_id string, text string")
+    found = licenses.find_licenses(rows, KNOWN, DIGESTS).where("scope = 'document'").collect()
+    assert {(r.doc_id, r.license_id) for r in found} == {(known, known) for known, _ in texts}
 
 
 URLS = {
