@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.calendar import add_months, in_range
-from ledgerline.operators import audit, customers, filters, ratios, requests
+from ledgerline.operators import audit, customers, filters, published, ratios, requests
 from ledgerline.operators.resolve import (
     TRANSACTION_COLUMNS,
     current_transactions,
@@ -387,3 +387,10 @@ def feed_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_movement(spark: SparkSession, data_dir: str, before: dt.date = LIVE_MONTH) -> DataFrame:
     """How many customers each business wins, keeps, wins back and loses, month by month."""
     return customers.customer_movement(mt(spark, data_dir), before)
+
+
+def published_ratios(spark: SparkSession, data_dir: str, before: dt.date = LIVE_MONTH) -> DataFrame:
+    """Every closed ratio as it was published and as it is today, with late and corrected rows."""
+    then = published.published_series(history_versions(tables.read_payments(spark, data_dir)))
+    both = published.compare_published(then, ratios.ratio_series(mt(spark, data_dir)))
+    return both.where(F.col("month") < F.lit(before))

@@ -565,3 +565,27 @@ FROM (SELECT b.*, EXISTS (SELECT 1 FROM members l WHERE l.bu_id = b.bu_id AND l.
                             AND l.month >= b.first_month - INTERVAL 12 MONTH) AS r FROM bought b)
 GROUP BY ALL
 """
+
+# The history resolved again for the closing of every month.
+PUBLISHED_RATIOS_SQL = _mt_prefix() + "," + _MT_SERIES + """,
+closings AS (SELECT DISTINCT CAST(date_trunc('month', tu) AS DATE) AS closing FROM versions WHERE tu < TIMESTAMP '2026-01-01'),
+known AS (
+    SELECT closing, bu_id, pi_id, CAST(date_trunc('month', tu) AS DATE) AS month
+    FROM (SELECT c.closing, v.*, row_number() OVER (
+              PARTITION BY c.closing, id ORDER BY seq DESC, arrival DESC, t_date DESC, amt DESC, bu_id DESC, pi_id DESC) AS rn
+          FROM closings c JOIN versions v ON v.src = 0 AND timezone('UTC', v.arrival) < c.closing + INTERVAL 1 MONTH)
+    WHERE rn = 1
+),
+members AS (SELECT DISTINCT * FROM known),
+old AS (
+    SELECT a.bu_id, a.month, count(*) AS all_count, count(*) FILTER (WHERE EXISTS (
+               SELECT 1 FROM members l WHERE l.closing = a.closing AND l.bu_id = a.bu_id AND l.pi_id = a.pi_id
+                 AND l.month >= a.month - INTERVAL 12 MONTH AND l.month < a.month)) AS recur_count
+    FROM members a WHERE a.month = a.closing GROUP BY ALL
+)
+SELECT coalesce(o.bu_id, s.bu_id) AS bu_id, coalesce(o.month, s.month) AS month, o.all_count AS published_all_count,
+       o.recur_count AS published_recur_count, o.recur_count::DOUBLE / o.all_count AS published_rcr,
+       s.all_count, s.recur_count, s.recur_count::DOUBLE / s.all_count AS rcr
+FROM old o FULL JOIN series s ON o.bu_id = s.bu_id AND o.month = s.month
+WHERE coalesce(o.month, s.month) < DATE '2026-01-01'
+"""

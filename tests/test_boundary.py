@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from fixtures import BOUNDARY_SERIES, SEED_LINES, history
-from ledgerline.operators import customers, filters, ratios
+from ledgerline.operators import customers, filters, published, ratios
 from ledgerline.operators.resolve import current_transactions, history_versions, resolve, versions_like
 
 M = dt.date(2021, 9, 1)
@@ -99,3 +99,20 @@ def test_an_older_version_that_fits_is_not_found(spark):
         return filters.lookup_transactions(tx, "B1", "P1")
 
     assert [r["id"] for r in pair(resolve(versions_like(versions, pair(versions)))).collect()] == ["x2"]
+
+
+def test_late_rows_change_no_published_ratio(spark):
+    lines = [("t1", "2021-03-05", "P1", "2021-03-06"), ("t2", "2021-05-05", "P1", "2021-05-06"), ("t3", "2021-05-07", "P2", "2021-05-08")]
+    # t1 moves to another customer after May has closed, and a purchase of April arrives in June.
+    late = [("t1", "2021-03-05", "P3", "2021-06-02"), ("t4", "2021-04-05", "P2", "2021-06-03"), ("t5", "2021-06-05", "P1", "2021-06-06")]
+
+    def published_rows(rows):
+        utc = [dt.datetime.fromisoformat(f"{x}T00:00:00+00:00") for r in rows for x in (r[1], r[3])]
+        log = [(r[0], 1, utc[2 * i], "B1", r[2], i, utc[2 * i + 1]) for i, r in enumerate(rows)]
+        log = spark.createDataFrame(log, "id string, amt int, t_date timestamp, bu_id string, pi_id string, batch_id bigint, received_at timestamp")
+        return {(r[1].month, r[2], r[3]) for r in published.published_series(history_versions(log)).collect()}
+
+    before = published_rows(lines)
+    assert before == {(3, 1, 0), (5, 2, 1)}
+    assert published_rows(lines + late) == before | {(6, 1, 1)}
+    assert published_rows(lines + late + late) == before | {(6, 1, 1)}

@@ -54,6 +54,7 @@ BATCH = {
     "cohort_retention": R.COHORT_RETENTION_SQL,
     "recurrent_sales": R.RECURRENT_SALES_SQL,
     "customer_movement": R.CUSTOMER_MOVEMENT_SQL,
+    "published_ratios": R.PUBLISHED_RATIOS_SQL,
 }
 JOBS = {
     "load_history": R.CURRENT_TRANSACTIONS_SQL,
