@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from ledgerline.operators import filters
 
 PAIR = ["bu_id", "pi_id"]
 SET_COLUMNS = ["month", "bu_id", "pi_id"]
+#: Periods whose flags share one bigint.
+PERIOD_BITS = 60
 
 
 def pairs(df: DataFrame) -> DataFrame:
@@ -182,13 +185,27 @@ def by_period(customer_months: DataFrame, periods: Sequence[tuple[dt.date, dt.da
 
     ``customer_months`` has a row for every month in which a customer bought from a
     business; no transactions are read.  A period is given by its first and last month.
-    Recurrent customers also bought in the ``months`` before it.  Customers are made
-    distinct for each period before they are counted.
+    Recurrent customers also bought in the ``months`` before it.  The periods in which a
+    customer was active, and those before which they were, are held as bits, so a customer
+    of a business is one row however many periods there are.
     """
-    spans = F.array(*[F.struct(F.lit(first).alias("first_month"), F.lit(last).alias("last_month")) for first, last in periods])
-    near = F.filter(spans, lambda p: (F.col("month") >= F.add_months(p["first_month"], -months)) & (F.col("month") <= p["last_month"]))
-    met = customer_months.select("bu_id", "pi_id", "month", F.explode(near).alias("p")).groupBy("bu_id", "pi_id", "p").agg(
-        F.max(F.col("month") >= F.col("p.first_month")).alias("active"), F.max(F.col("month") < F.col("p.first_month")).alias("prior"))
-    counts = met.where("active").groupBy("bu_id", "p.first_month", "p.last_month").agg(
-        F.count(F.lit(1)).alias("all_count"), F.count_if("prior").alias("recur_count"))
+    asked = list(dict.fromkeys(periods))
+    blocks = [asked[i : i + PERIOD_BITS] for i in range(0, len(asked), PERIOD_BITS)]
+
+    def bits(met: Sequence[F.Column]) -> F.Column:
+        each = [F.when(m, F.lit(1 << i)).otherwise(F.lit(0)).cast("bigint") for i, m in enumerate(met)]
+        return F.bit_or(reduce(F.Column.bitwiseOR, each))
+
+    month = F.col("month")
+    active = [bits([month.between(F.lit(a), F.lit(b)) for a, b in block]).alias(f"active_{k}") for k, block in enumerate(blocks)]
+    prior = [bits([(month >= F.lit(add_months(a, -months))) & (month < F.lit(a)) for a, _ in block]).alias(f"prior_{k}")
+             for k, block in enumerate(blocks)]
+    of_customer = customer_months.groupBy("bu_id", "pi_id").agg(*active, *prior)
+    flags = F.array(*[
+        F.struct(F.lit(first).alias("first_month"), F.lit(last).alias("last_month"),
+                 (F.getbit(f"active_{k}", F.lit(i)) == 1).alias("active"), (F.getbit(f"prior_{k}", F.lit(i)) == 1).alias("prior"))
+        for k, block in enumerate(blocks) for i, (first, last) in enumerate(block)])
+    met = of_customer.select("bu_id", F.explode(F.filter(flags, lambda p: p["active"])).alias("p"))
+    counts = met.groupBy("bu_id", "p.first_month", "p.last_month").agg(
+        F.count(F.lit(1)).alias("all_count"), F.count_if("p.prior").alias("recur_count"))
     return counts.withColumn("rcr", F.col("recur_count") / F.col("all_count"))
