@@ -59,3 +59,8 @@ def test_ratio_differences_never_group_by_business_before_summing(spark, sf_smal
 def test_series_of_one_business_is_counted_for_it_alone(spark, sf_small):
     p = plan(batch.business_series(spark, sf_small))
     assert p.index("LeftSemi") > p.rindex("partial_count(1)", 0, p.index("LeftSemi"))
+
+
+def test_ratio_differences_leave_other_customers_where_they_are(spark, sf_small):
+    counts = ratios.monthly_pair_counts(batch.ct(spark, sf_small))
+    assert "bitmap" in plan(differences.point_differences(counts, counts.limit(5)))
