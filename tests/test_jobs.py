@@ -244,3 +244,20 @@ def test_fold_stopped_between_months_loses_and_doubles_nothing(spark, scratch, m
     txn.fold(spark, path, updates_of(spark, [fed[1][1]], day(6)))
     assert rows(txn.read_current(spark, path)) == merged(spark, *fed)
     assert txn.read_stored(spark, path).groupBy("id").count().where("count > 1").isEmpty()
+
+
+def test_fold_moves_only_the_changed_rows(spark, scratch, monkeypatch):
+    path = stored(spark, scratch)
+    frame, moved = type(spark.range(0)), []
+    plain = frame.repartitionByRange
+
+    def counted(df, *keys):
+        moved.append(df.count())
+        return plain(df, *keys)
+
+    line = "t09|99|2021-08-02 10:00:00|B1|P9"
+    with monkeypatch.context() as watched:
+        watched.setattr(frame, "repartitionByRange", counted)
+        txn.fold(spark, path, updates_of(spark, [line], day(5)))
+    assert moved == [1]
+    assert rows(txn.read_current(spark, path)) == merged(spark, (5, line))
