@@ -166,12 +166,12 @@ def import_file(spark: SparkSession, root: str, table: str, path: str, arrival:
     ``<root>/rejects`` with their number.  Importing the file again changes nothing.
     """
     lines = numbered_lines(spark, path).select(F.lit(path).alias("file_name"), "line_no", "line", F.lit(arrival).alias("landed_at"))
-    feeds.decode_file_lines(lines).write.mode("overwrite").parquet(f"{root}/lines")
+    feeds.decode_file_lines(lines).write.mode("overwrite").parquet(f"{root}/lines", compression=txn.COMPRESSION)
     decoded = spark.read.parquet(f"{root}/lines")
     decoded.where(~F.col("valid")).select("file_name", "line_no", "raw", "reason").write.mode("overwrite").parquet(f"{root}/rejects")
     fields = ["amt", "t_date", "bu_id", "pi_id", "arrival"]
     last = decoded.where("valid").groupBy("id").agg(F.max(F.struct("line_no", *fields)).alias("x"))
-    last.select("id", "x.*").write.mode("overwrite").parquet(f"{root}/last_lines")
+    last.select("id", "x.*").write.mode("overwrite").parquet(f"{root}/last_lines", compression=txn.COMPRESSION)
     last = spark.read.parquet(f"{root}/last_lines")
     txn.fold(spark, table, feed_versions(last))
     return last.select("id", "line_no")
