@@ -11,15 +11,15 @@ import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.calendar import add_months, as_month, month_index, utc_instant
+from ledgerline.functions.calendar import add_months, as_month, month_index, month_number, utc_instant, utc_month
 from ledgerline.operators import filters
 
 PAIR = ["bu_id", "pi_id"]
 SET_COLUMNS = ["month", "bu_id", "pi_id"]
-#: Periods whose flags share one bigint.
+#: Periods, or months, whose flags share one bigint.
 PERIOD_BITS = 60
 
 
@@ -66,6 +66,31 @@ def month_flags(tx: DataFrame, month: dt.date | str, min_prior: int = 1, months:
     return per_pair.where(F.col("n_now") > 0).select(*PAIR, (F.col("n_prior") >= min_prior).alias("recurrent"))
 
 
+def purchase_months(tx: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Each customer of a business once, with the months from ``first`` to ``last`` in which they bought.
+
+    The months are bits: bit i of column ``months_<k>`` is the month number ``PERIOD_BITS * k + i``.
+    Any month's sets can be cut from these rows alone, without bringing a customer's
+    transactions together again (see ``bought_in``).
+    """
+    bought = filters.in_range_months(tx, first, add_months(last, 1)).select(*PAIR, month_index(utc_month("t_date")).alias("number"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("number") % PERIOD_BITS)
+    blocks = range(month_number(first) // PERIOD_BITS, month_number(last) // PERIOD_BITS + 1)
+    return bought.groupBy(*PAIR).agg(*[
+        F.bit_or(F.when(F.floor(F.col("number") / PERIOD_BITS) == k, bit).otherwise(F.lit(0).cast("bigint"))).alias(f"months_{k}")
+        for k in blocks])
+
+
+def bought_in(first: dt.date, last: dt.date) -> Column:
+    """Whether a row of ``purchase_months``, which must cover these months, has a purchase from ``first`` to ``last``."""
+    masks: dict[int, int] = {}
+    for number in range(month_number(first), month_number(last) + 1):
+        block, bit = divmod(number, PERIOD_BITS)
+        masks[block] = masks.get(block, 0) | 1 << bit
+    met = [F.col(f"months_{k}").bitwiseAND(F.lit(mask).cast("bigint")) != 0 for k, mask in masks.items()]
+    return reduce(Column.__or__, met)
+
+
 def recurrent_customers(
     tx: DataFrame, month: dt.date | str, min_prior: int = 1, months: int = 12
 ) -> DataFrame:

@@ -18,12 +18,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.calendar import add_months, as_day, as_month, month_of_instant, utc_instant
+from ledgerline.functions.calendar import add_months, as_day, as_month, month_of_instant
 from ledgerline.operators import customers, filters, ratios
 from ledgerline.operators.resolve import feed_versions
 from ledgerline.plans import customer_sets as sets
 from ledgerline.plans import ratio_history as history
 from ledgerline.plans import transactions_table as txn
+from ledgerline.plans.files import remove_own
+from ledgerline.plans.workspace import new_workspace
 from ledgerline.sources import feeds
 from ledgerline.sources.bulk_text import numbered_lines
 
@@ -86,34 +88,37 @@ def close_month_from_sets(spark: SparkSession, history_root: str, sets_root: str
     history.write_month(spark, history_root, month, ratios.series_from_flags(flagged))
 
 
-def rebuild_sets(spark: SparkSession, sets_root: str, tx: DataFrame, month: dt.date) -> None:
+def rebuild_sets(spark: SparkSession, sets_root: str, tx: DataFrame, month: dt.date,
+                 bought: DataFrame | None = None) -> None:
     """Replace the month's lookback, active and recurrent sets from ``tx``.
 
-    One aggregation over the thirteen months involved counts each pair's
-    transactions in the month and before it; the three sets are cut from that
-    cached result, so the transactions are scanned once.
+    One aggregation over the thirteen months involved finds the months in which each
+    customer bought; the three sets are cut from that cached result, so the transactions
+    are scanned once.  Pass these months as ``bought`` (see ``customers.purchase_months``)
+    when they are stored already; then they are only read.
     """
-    window = filters.in_range_months(tx, add_months(month, -12), add_months(month, 1))
-    in_m = F.col("t_date") >= F.lit(utc_instant(month))
-    flags = window.groupBy("bu_id", "pi_id").agg(
-        F.count_if(in_m).alias("n_now"), F.count_if(~in_m).alias("n_prior")
-    ).persist()
+    start = add_months(month, -12)
+    own = bought is None
+    if own:
+        bought = customers.purchase_months(tx, start, month).persist()
+    now, before = customers.bought_in(month, month), customers.bought_in(start, add_months(month, -1))
     try:
-        sets.replace_members(spark, sets_root, "lookback", month, flags.where(F.col("n_prior") > 0), unique=True)
-        sets.replace_members(spark, sets_root, "active", month, flags.where(F.col("n_now") > 0), unique=True)
-        both = (F.col("n_now") > 0) & (F.col("n_prior") > 0)
-        sets.replace_members(spark, sets_root, "recurrent", month, flags.where(both), unique=True)
+        for name, members in (("lookback", before), ("active", now), ("recurrent", now & before)):
+            sets.replace_members(spark, sets_root, name, month, bought.where(members), unique=True)
     finally:
-        flags.unpersist()
+        if own:
+            bought.unpersist()
 
 
 def monthly_rollover(spark: SparkSession, sets_root: str, history_root: str, tx: DataFrame,
-                     as_of: dt.datetime | dt.date, close_from_sets: bool = False) -> DataFrame:
+                     as_of: dt.datetime | dt.date, close_from_sets: bool = False,
+                     bought: DataFrame | None = None) -> DataFrame:
     """Close the previous month, then rebuild the sets of the month containing ``as_of``.
 
     By default the closed ratio is computed from the transactions, so a rerun
     gives the same value.  ``close_from_sets`` closes from the previous month's
-    stored sets instead, as a month-by-month replay does.
+    stored sets instead, as a month-by-month replay does.  ``bought`` are the stored
+    purchase months of ``tx``, if there are any (see ``rebuild_sets``).
     """
     prev = closed_month_of(as_of)
     m = add_months(prev, 1)
@@ -121,7 +126,7 @@ def monthly_rollover(spark: SparkSession, sets_root: str, history_root: str, tx:
         close_month_from_sets(spark, history_root, sets_root, prev)
     else:
         close_month(spark, history_root, tx, as_of)
-    rebuild_sets(spark, sets_root, tx, m)
+    rebuild_sets(spark, sets_root, tx, m, bought)
     return sets.read_sets(spark, sets_root, m)
 
 
@@ -136,11 +141,21 @@ def backfill(spark: SparkSession, history_root: str, tx: DataFrame, before: dt.d
 
 def rollover_replay(spark: SparkSession, sets_root: str, history_root: str, tx: DataFrame,
                     first: dt.date | str, last: dt.date | str) -> DataFrame:
-    """Run the rollover for every month from ``first`` to ``last`` in order; returns the history."""
+    """Run the rollover for every month from ``first`` to ``last`` in order; returns the history.
+
+    The transactions are brought together by customer once, for all months.  Each
+    rollover reads that result, instead of thirteen months of transactions.
+    """
     m, stop = as_month(first), as_month(last)
+    if m > stop:
+        return history.read_history(spark, history_root)
+    stage = new_workspace(spark, "purchase_months")
+    customers.purchase_months(tx, add_months(m, -12), stop).sortWithinPartitions(*customers.PAIR).write.parquet(stage)
+    bought = spark.read.parquet(stage)
     while m <= stop:
-        monthly_rollover(spark, sets_root, history_root, tx, m, close_from_sets=True)
+        monthly_rollover(spark, sets_root, history_root, tx, m, close_from_sets=True, bought=bought)
         m = add_months(m, 1)
+    remove_own(spark, stage)
     return history.read_history(spark, history_root)
 
 

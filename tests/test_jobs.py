@@ -146,6 +146,38 @@ def test_rollover_replay_equals_series(spark, scratch):
     tx.unpersist()
 
 
+def test_rollover_replay_brings_customers_together_once(spark, scratch, monkeypatch):
+    tx = current_transactions(history(spark)).cache()
+    grouped = []
+    replace = sets.replace_members
+
+    def replace_and_note(session, root, name, month, members, unique=False):
+        grouped.append("Exchange" in members._jdf.queryExecution().executedPlan().toString())
+        replace(session, root, name, month, members, unique)
+
+    monkeypatch.setattr(sets, "replace_members", replace_and_note)
+    jobs.rollover_replay(spark, f"{scratch}/sets", f"{scratch}/ratios", tx, dt.date(2021, 8, 1), dt.date(2021, 10, 1))
+    assert grouped == [False] * 9
+    for month in (dt.date(2021, 8, 1), M, dt.date(2021, 10, 1)):
+        for name, expected in (("active", customers.active_customers(tx, month)),
+                               ("lookback", customers.lookback_customers(tx, month)),
+                               ("recurrent", customers.recurrent_customers(tx, month))):
+            assert rows(sets.read_set(spark, f"{scratch}/sets", name, month)) == rows(expected)
+    tx.unpersist()
+
+
+def test_purchase_months_over_many_years(spark):
+    """Months of one customer that lie further apart than one column of bits holds."""
+    at = [dt.datetime(y, m, 1, tzinfo=UTC) for y, m in ((1969, 12), (1970, 1), (2020, 1), (2030, 6))]
+    tx = spark.createDataFrame([("B1", "c1", t) for t in at], "bu_id string, pi_id string, t_date timestamp")
+    bought = customers.purchase_months(tx, dt.date(1969, 11, 1), dt.date(2030, 6, 1))
+    asked = [(dt.date(1969, 11, 1), dt.date(1969, 11, 1)), (dt.date(1969, 12, 1), dt.date(1969, 12, 1)),
+             (dt.date(1970, 2, 1), dt.date(2019, 12, 1)), (dt.date(2019, 2, 1), dt.date(2020, 1, 1)),
+             (dt.date(2030, 6, 1), dt.date(2030, 6, 1))]
+    assert rows(bought.select(*[customers.bought_in(a, b).alias(f"c{i}") for i, (a, b) in enumerate(asked)])) == [
+        (False, True, False, True, True)]
+
+
 def test_backfill_replaces_history(spark, scratch):
     tx = current_transactions(history(spark))
     hist = f"{scratch}/ratios"
